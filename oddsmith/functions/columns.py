@@ -73,12 +73,12 @@ def cap(c: str | Column, hi) -> Column:
 
 def parse_day(c: str | Column) -> Column:
     """Parse a `YYYY-MM-DD` text date, zero padding optional; NULL if unparseable."""
-    return F.try_to_date(col_or(c), F.lit("yyyy-M-d"))
+    return F.try_to_date(col_or(c), "yyyy-M-d")
 
 
 def yyyymmdd_to_date(c: str | Column) -> Column:
     """Parse a `YYYYMMDD` number into a date; NULL if it is not a valid day."""
-    return F.try_to_date(F.lpad(col_or(c).cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(col_or(c).cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def yyyymmdd(value: _dt.date) -> int:

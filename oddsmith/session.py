@@ -7,6 +7,7 @@ skewed join partitions, and coalesces small shuffle partitions.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,18 +35,27 @@ def build_session(master: str | None = None, app_name: str = "oddsmith",
     return builder.getOrCreate()
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Jobs write intermediate and output tables below it when the caller gives
     no explicit location; it must be on storage every executor can reach.
+    Only a local-mode session without the setting gets a folder of its own
+    (one process sees all its files there); elsewhere the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(sc.applicationId)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "or pass explicit output paths")
-    spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "or pass explicit output paths")
+        path = _LOCAL_DIRS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="oddsmith-local-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
