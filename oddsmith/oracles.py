@@ -9,18 +9,29 @@ integer arithmetic for rounded rates) so that agreement checks the rewrite.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
 
 
-def oracle_sql(name: str) -> str:
-    """The reference SQL named `name`, searched below the package."""
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _raw(name: str) -> str:
     matches = sorted(_ROOT.rglob(f"{name}.sql"))
     if not matches:
         raise KeyError(name)
     return matches[0].read_text(encoding="utf-8")
 
 
-def all_oracles() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}
+def oracle_sql(name: str) -> str:
+    """The reference SQL named `name`, with `{{other}}` replaced by the SQL of
+    `other` as a parenthesised subquery."""
+    def expand(m: re.Match) -> str:
+        return "(\n" + oracle_sql(m.group(1)).rstrip().rstrip(";") + "\n)"
+    return _INCLUDE.sub(expand, _raw(name))
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _ROOT.rglob("*.sql"))
