@@ -47,12 +47,32 @@ def sf0001() -> str:
     return f"{data_root()}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_over(folder: str):
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_over(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()
 
