@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oddsmith import config
 from oddsmith.functions.columns import ci_key, date_literal, strip_spaces
 from oddsmith.functions.rules import FORECAST_RULES, HANDICAP, MARGIN_1, STANDARD, TOTALS
-from oddsmith.operators.odds import attach_hit_stats, odds_buckets, price_stats
+from oddsmith.operators.odds import lookup_hit_stats, odds_buckets, price_lookup
 from oddsmith.schemas import MATCH_FORECAST_COLUMNS, SIDES
 
 SLATE_COLUMNS = ["game_number", "game_date", "bet_option", "home_team", "away_team",
@@ -55,9 +55,10 @@ def slate_hit_rates(slate: DataFrame, results: DataFrame,
     """League and overall hit rates per side for each distinct slate market,
     from that sport's history under the forecast rules."""
     history = results.filter(F.col("sport_type") == sport)
-    league, overall = price_stats(odds_buckets(history, FORECAST_RULES), zero_price_fanout=True)
-    distinct = slate.select(*SLATE_COLUMNS, "sport_type", "league").distinct()
-    return attach_hit_stats(distinct, league, overall).select(*SLATE_COLUMNS, *RATE_COLUMNS)
+    lookup = price_lookup(odds_buckets(history, FORECAST_RULES), zero_price_fanout=True)
+    key = [*SLATE_COLUMNS, "sport_type", "league"]
+    distinct = slate.select(*key).distinct()
+    return lookup_hit_stats(distinct, lookup, key).select(*SLATE_COLUMNS, *RATE_COLUMNS)
 
 
 def _pct(side: str) -> Column:

@@ -75,6 +75,24 @@ def odds_buckets(results: DataFrame, rules: RuleSet = ANALYSIS_RULES) -> DataFra
     )
 
 
+def _fanout(buckets: DataFrame) -> DataFrame:
+    """Buckets plus copies of the draw and lose buckets under (win, 0) and of
+    the win and draw buckets under (lose, 0)."""
+    b = buckets.select(*BUCKET_KEY, "games", "hits", "rate")
+    zero = F.lit(0).cast("decimal(8,2)")
+    targets = F.array(
+        F.struct(F.col("side").alias("t_side"), F.col("odds").alias("t_odds")),
+        F.when(F.col("side") != "win", F.struct(F.lit("win").alias("t_side"), zero.alias("t_odds"))),
+        F.when(F.col("side") != "lose", F.struct(F.lit("lose").alias("t_side"), zero.alias("t_odds"))),
+    )
+    return (
+        b.select("*", F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("t"))
+        .select("sport_type", "bet_option", "league",
+                F.col("t.t_side").alias("side"), F.col("t.t_odds").alias("odds"),
+                "games", "hits", "rate")
+    )
+
+
 def price_stats(buckets: DataFrame, zero_price_fanout: bool = True
                 ) -> tuple[DataFrame, DataFrame]:
     """League and overall lookup tables built from the buckets.
@@ -89,20 +107,7 @@ def price_stats(buckets: DataFrame, zero_price_fanout: bool = True
     such a key are the largest per column and the overall figures are sums, as
     an OR-join of a market to all its candidate buckets would give.
     """
-    b = buckets.select(*BUCKET_KEY, "games", "hits", "rate")
-    if zero_price_fanout:
-        zero = F.lit(0).cast("decimal(8,2)")
-        targets = F.array(
-            F.struct(F.col("side").alias("t_side"), F.col("odds").alias("t_odds")),
-            F.when(F.col("side") != "win", F.struct(F.lit("win").alias("t_side"), zero.alias("t_odds"))),
-            F.when(F.col("side") != "lose", F.struct(F.lit("lose").alias("t_side"), zero.alias("t_odds"))),
-        )
-        b = (
-            b.select("*", F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("t"))
-            .select("sport_type", "bet_option", "league",
-                    F.col("t.t_side").alias("side"), F.col("t.t_odds").alias("odds"),
-                    "games", "hits", "rate")
-        )
+    b = _fanout(buckets) if zero_price_fanout else buckets.select(*BUCKET_KEY, "games", "hits", "rate")
     league = b.groupBy(*BUCKET_KEY).agg(
         F.max("games").alias("games"), F.max("hits").alias("hits"), F.max("rate").alias("rate"))
     overall = (
@@ -162,6 +167,74 @@ def attach_hit_stats(markets: DataFrame, league: DataFrame, overall: DataFrame,
     return out.drop(*[f"_{s}_price" for s in SIDES])
 
 
+def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True) -> DataFrame:
+    """One lookup row per (sport, option, side, price) holding both scopes.
+
+    `all_games`, `all_hits`, `all_rate` pool every league (as in `price_stats`);
+    `by_league` maps each league to its own (games, hits, rate). The map holds
+    one entry per league that quoted the price, so its size is bounded by the
+    leagues of one sport, not by the history. Building both scopes in one chain
+    of aggregations means the history is scanned and aggregated once.
+    """
+    b = _fanout(buckets) if zero_price_fanout else buckets.select(*BUCKET_KEY, "games", "hits", "rate")
+    per_league = b.groupBy(*BUCKET_KEY).agg(
+        F.max("games").alias("games"), F.max("hits").alias("hits"), F.max("rate").alias("rate"),
+        F.sum("games").alias("_sum_games"), F.sum("hits").alias("_sum_hits"))
+    entry = F.when(F.col("league").isNotNull(), F.struct(
+        F.col("league").alias("key"),
+        F.struct("games", "hits", "rate").alias("value")))
+    return (
+        per_league.groupBy("sport_type", "bet_option", "side", "odds")
+        .agg(F.sum("_sum_games").alias("all_games"), F.sum("_sum_hits").alias("all_hits"),
+             F.map_from_entries(F.collect_list(entry)).alias("by_league"))
+        .withColumn("all_rate", ratio("all_hits", "all_games", 2).cast(RATE))
+    )
+
+
+def lookup_hit_stats(markets: DataFrame, lookup: DataFrame, key: list[str],
+                     multiplicity: str | None = None) -> DataFrame:
+    """The same columns as `attach_hit_stats`, for frames whose `key` columns
+    identify each row (one row per distinct market), from a `price_lookup`.
+
+    Markets are unpivoted to one row per side, joined once to the lookup on
+    (sport, option, side, price), and folded back to one row per market. The
+    fold-back shuffles only the markets, three rows each.
+    """
+    carried = key + ([multiplicity] if multiplicity else [])
+    per_side = F.array(*[
+        F.struct(F.lit(side).alias("_side"), _lookup_price(side).alias("_price"))
+        for side in SIDES
+    ])
+    long = markets.select(*carried, F.inline(per_side))
+    table = lookup.select(
+        F.col("sport_type").alias("_k_sport"), F.col("bet_option").alias("_k_option"),
+        F.col("side").alias("_k_side"), F.col("odds").alias("_k_odds"),
+        "all_games", "all_hits", "all_rate", "by_league")
+    joined = long.join(
+        table,
+        (F.col("sport_type") == F.col("_k_sport")) & (F.col("bet_option") == F.col("_k_option"))
+        & (F.col("_side") == F.col("_k_side")) & (F.col("_price") == F.col("_k_odds")),
+        "left",
+    ).withColumn("_own", F.try_element_at("by_league", F.col("league")))
+    scale = F.col(multiplicity) if multiplicity else None
+
+    def side_value(side: str, value: Column, scaled: bool = False) -> Column:
+        v = value * scale if scaled and scale is not None else value
+        return F.max(F.when(F.col("_side") == side, v))
+
+    figures = []
+    for side in SIDES:
+        figures += [
+            side_value(side, F.col("_own.games")).alias(f"{side}_league_games"),
+            side_value(side, F.col("_own.hits")).alias(f"{side}_league_hits"),
+            side_value(side, F.col("_own.rate")).alias(f"{side}_league_rate"),
+            side_value(side, F.col("all_games"), True).alias(f"{side}_all_games"),
+            side_value(side, F.col("all_hits"), True).alias(f"{side}_all_hits"),
+            side_value(side, F.col("all_rate")).alias(f"{side}_all_rate"),
+        ]
+    return joined.groupBy(*carried).agg(*figures)
+
+
 def ev(rate: str | Column, price: str | Column) -> Column:
     """Expected value of a 10,000 stake: (rate * price - 1) * 10000, exact decimal."""
     r = F.col(rate) if isinstance(rate, str) else rate
@@ -190,17 +263,17 @@ def market_analysis(markets: DataFrame, results: DataFrame,
     Columns follow `MARKET_ANALYSIS_COLUMNS`: identity and prices; league and
     overall games, hits and rate per side; six expected values; the round.
     """
-    league, overall = price_stats(odds_buckets(results, rules), zero_price_fanout=True)
+    lookup = price_lookup(odds_buckets(results, rules), zero_price_fanout=True)
     markets_n = distinct_markets(open_markets(markets, as_of), ANALYSIS_MARKET_COLUMNS)
-    out = attach_hit_stats(markets_n, league, overall, multiplicity="listed")
+    out = lookup_hit_stats(markets_n, lookup, ANALYSIS_MARKET_COLUMNS, multiplicity="listed")
     return add_expected_values(out).select(*MARKET_ANALYSIS_COLUMNS)
 
 
 def _wide_hit_stats(markets: DataFrame, results: DataFrame,
                     as_of: _dt.datetime) -> DataFrame:
-    league, overall = price_stats(odds_buckets(results), zero_price_fanout=False)
+    lookup = price_lookup(odds_buckets(results), zero_price_fanout=False)
     markets_n = distinct_markets(open_markets(markets, as_of), ANALYSIS_MARKET_COLUMNS)
-    return attach_hit_stats(markets_n, league, overall, multiplicity="listed")
+    return lookup_hit_stats(markets_n, lookup, ANALYSIS_MARKET_COLUMNS, multiplicity="listed")
 
 
 def _side_rows(wide: DataFrame, scopes: tuple[str, ...]) -> DataFrame:

@@ -81,10 +81,26 @@ def test_plans_have_no_python_udfs_or_cartesian_products(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, fn.__name__
 
 
+def _scan_schemas(df) -> list[str]:
+    """Column names read by every file scan of the plan."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    names = []
+    for i in range(leaves.size()):
+        node = leaves.apply(i)
+        if node.nodeName().startswith("Scan"):
+            names.append(node.requiredSchema().simpleString())
+    return names
+
+
 def test_history_scan_reads_only_needed_columns(spark, sf001):
     t = Tables(spark, sf001)
-    plan = _plan(odds.odds_buckets(t.market_results))
-    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
-    assert scans, plan
-    schema = scans[0].split("ReadSchema:")[1]
-    assert "game_result" in schema and "home_team" not in schema and "game_date" not in schema
+    schemas = _scan_schemas(odds.odds_buckets(t.market_results))
+    assert len(schemas) == 1, schemas
+    assert "game_result" in schemas[0] and "home_team" not in schemas[0]
+    assert "game_date" not in schemas[0]
+
+
+def test_market_analysis_reads_history_once(spark, sf001):
+    t = Tables(spark, sf001)
+    plan = _plan(odds.market_analysis(t.markets, t.market_results))
+    assert plan.count("market_results.parquet") == 1, plan
