@@ -109,27 +109,91 @@ def pick_signals(analysis: DataFrame, band=config.PICK_BAND,
 
 
 def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
-                    max_min_odds=config.MAX_MIN_ODDS) -> DataFrame:
+                    max_min_odds=config.MAX_MIN_ODDS, held: DataFrame | None = None) -> DataFrame:
     """Pairs of purchase with quota left and signal whose price meets the
     product's minimum odds (which must be below `max_min_odds`).
 
     Products form a fixed, small catalogue, so signals are first matched to
     the products they qualify for (a nested loop over the catalogue only) and
-    purchases then meet them through an equi-join on the product id. No
-    purchase-by-signal nested loop is ever planned.
+    purchases then meet them through an equi-join on the product id; no
+    purchase-by-signal nested loop is planned. Adaptive execution broadcasts
+    the product signals once their measured size is under the broadcast
+    threshold, and otherwise splits the purchases of a popular product over
+    several tasks (skew join), so a product holding a third of all purchases
+    still spreads.
+
+    With `held` (from `held_signal_keys`), each purchase first receives its
+    user's held keys and pairs the user already holds are dropped as they are
+    formed: the pairs are produced, filtered and consumed within one task and
+    are never shuffled, which matters because their number is purchases times
+    signals.
     """
     catalogue = products.filter(F.col("pick_mp") < F.lit(max_min_odds)).select(
         "prod_id", F.col("pick_mp").alias("_min_odds"))
     product_signals = catalogue.join(signals, F.col("_min_odds") <= F.col("selected_odds"))
     purchases = quota.select(*PURCHASE_KEY, *[c for c in ("next_seq",) if c in quota.columns])
-    return purchases.join(product_signals.drop("_min_odds"), "prod_id")
+    if held is not None:
+        purchases = (purchases.withColumn("_user_key", ci_key("user_id"))
+                     .join(held, "_user_key", "left").drop("_user_key"))
+    # Each purchase fans out into one pair per qualifying signal, so the
+    # purchases are spread over all shuffle partitions before the fan-out:
+    # a task then forms only its share of the pairs, however few input files
+    # the purchases came from.
+    spread = int(quota.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = purchases.repartition(spread, "pay_id").join(product_signals.drop("_min_odds"), "prod_id")
+    if held is not None:
+        owned = F.coalesce(F.array_contains(F.col("_held"), held_key()), F.lit(False))
+        pairs = pairs.filter(~owned).drop("_held")
+    return pairs
+
+
+HELD_PARTS = ["round", "game_number", "league", "sport_type", "bet_option", "selection"]
+
+
+def held_key() -> Column:
+    """The market-and-selection key a user may hold, compared ignoring case
+    and trailing spaces."""
+    return F.struct(*[ci_key(p).alias(p) for p in HELD_PARTS])
+
+
+def held_signal_keys(picks: DataFrame, signals: DataFrame,
+                     year: str = config.PICK_YEAR) -> DataFrame:
+    """Per user (case and trailing spaces ignored): the signal keys the user
+    already holds, from any purchase and whatever the pick's result.
+
+    Only picks of `year` whose key parts are all present can match (a NULL
+    part never matches), and only keys among the current signals matter, so
+    each user's list holds at most one entry per signal, however many picks
+    the user has.
+    """
+    signal_keys = signals.select(held_key().alias("_key")).distinct()
+    present = F.col("user_id").isNotNull()
+    for p in HELD_PARTS:
+        present = present & F.col(p).isNotNull()
+    return (picks.filter((ci_key("year") == ci_key(F.lit(year))) & present)
+            .select(ci_key("user_id").alias("_user_key"), held_key().alias("_key"))
+            .join(signal_keys, "_key", "left_semi")
+            .groupBy("_user_key").agg(F.collect_set("_key").alias("_held")))
+
+
+def open_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
+                    picks: DataFrame, year: str = config.PICK_YEAR,
+                    max_min_odds=config.MAX_MIN_ODDS) -> DataFrame:
+    """Candidates the user does not already hold: `pick_candidates` less
+    `exclude_issued`, computed without shuffling the pairs."""
+    held = held_signal_keys(picks, signals, year)
+    return pick_candidates(quota, products, signals, max_min_odds, held=held)
 
 
 def exclude_issued(candidates: DataFrame, picks: DataFrame,
                    year: str = config.PICK_YEAR) -> DataFrame:
     """Candidates the user does not already hold (same market and selection,
     from any purchase, whatever its result). Text compares ignoring case and
-    trailing spaces; a NULL part never matches."""
+    trailing spaces; a NULL part never matches.
+
+    An anti join for any frame of candidates; `open_candidates` gives the
+    same rows for purchases and signals without moving the pairs.
+    """
     parts = ["round", "game_number", "league", "sport_type", "bet_option", "selection"]
     names = ["_h_user"] + [f"_h_{p}" for p in parts]
     held = (picks.filter(ci_key("year") == ci_key(F.lit(year)))

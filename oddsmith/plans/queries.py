@@ -161,24 +161,29 @@ def _candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
     return picks.pick_candidates(quota, t.products, signals)
 
 
+def _open_candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
+    signals = picks.pick_signals(_analysis(t, as_of))
+    return picks.open_candidates(quota, t.products, signals, t.picks)
+
+
 def pick_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _candidates(Tables(spark, data_dir), "v1", AS_OF).select(*CANDIDATE_OUT)
 
 
 def exclude_issued(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return picks.exclude_issued(_candidates(t, "v1", AS_OF), t.picks).select(*CANDIDATE_OUT)
+    return _open_candidates(t, "v1", AS_OF).select(*CANDIDATE_OUT)
 
 
 def draw_pick(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
     t = Tables(spark, data_dir)
-    cands = picks.exclude_issued(_candidates(t, "v1", AS_OF), t.picks)
-    return picks.draw_pick(cands, seed).select(*CANDIDATE_OUT)
+    return picks.draw_pick(_open_candidates(t, "v1", AS_OF), seed).select(*CANDIDATE_OUT)
 
 
 def new_pick_rows(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
     t = Tables(spark, data_dir)
-    chosen = picks.draw_pick(picks.exclude_issued(_candidates(t, "v1", AS_OF), t.picks), seed)
+    chosen = picks.draw_pick(_open_candidates(t, "v1", AS_OF), seed)
     return picks.new_pick_rows(chosen, t.picks, AS_OF)
 
 
@@ -188,7 +193,7 @@ def issue_pick(spark: SparkSession, data_dir: str, policy: str, seed: str,
     store the new picks table in `out_dir`/picks. Returns the new row(s)."""
     t = Tables(spark, data_dir)
     current = t.picks
-    cands = picks.exclude_issued(_candidates(t, policy, as_of), current)
+    cands = _open_candidates(t, policy, as_of)
     chosen = picks.draw_pick(cands, seed)
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)
     new = sinks.write_snapshot(picks.new_pick_rows(chosen, current, as_of, pick_seq=seq),
@@ -222,7 +227,7 @@ def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEE
     out = out_dir or run_dir(spark, "issue_pick_round")
     t = Tables(spark, data_dir)
     current = t.picks
-    cands = picks.exclude_issued(_candidates(t, policy, as_of), current)
+    cands = _open_candidates(t, policy, as_of)
     best = picks.one_per_user(cands, seed)
     numbered = picks.dense_positions(best, ["_digest", "user_id"])
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)

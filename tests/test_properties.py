@@ -104,3 +104,29 @@ def test_market_analysis_reads_history_once(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(odds.market_analysis(t.markets, t.market_results))
     assert plan.count("market_results.parquet") == 1, plan
+
+
+def _open_and_plain(t):
+    signals = picks.pick_signals(odds.market_analysis(t.markets, t.market_results))
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, "v2")
+    plain = picks.exclude_issued(picks.pick_candidates(quota, t.products, signals), t.picks)
+    return picks.open_candidates(quota, t.products, signals, t.picks), plain
+
+
+def test_in_task_exclusion_equals_anti_join(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        fast, plain = _open_and_plain(Tables(spark, folder))
+        cols = picks.CANDIDATE_COLUMNS + ["next_seq"]
+        assert fast.select(cols).exceptAll(plain.select(cols)).count() == 0, folder
+        assert plain.select(cols).exceptAll(fast.select(cols)).count() == 0, folder
+
+
+def test_pairs_are_reduced_before_any_shuffle(spark, sf001):
+    fast, _ = _open_and_plain(Tables(spark, sf001))
+    plan = _plan(picks.one_per_user(fast, "s"))
+    lines = plan.splitlines()
+    above_pairs = [i for i, line in enumerate(lines) if "array_contains(_held" in line]
+    assert above_pairs, plan
+    exchanges = [i for i, line in enumerate(lines[:above_pairs[0]]) if "Exchange" in line]
+    assert exchanges, plan
+    assert "partial_min" in lines[exchanges[-1] + 1] or "partial_min" in lines[exchanges[-1] + 2], plan
