@@ -79,24 +79,68 @@ def pitching_lines(latest: DataFrame, links: DataFrame, pitching: DataFrame) ->
                     "hit", "ab", "er", "inn"))
 
 
+def _batting_avg(hits: Column, at_bats: Column) -> Column:
+    return ratio(hits, at_bats, 3).cast("decimal(4,3)")
+
+
+def _batting_score(avg: Column) -> Column:
+    return (avg * F.lit(330)).cast("decimal(10,3)")
+
+
+def _era(earned: Column, innings: Column) -> Column:
+    return decimal_ratio(earned.cast("decimal(20,0)") * F.lit(9), innings, 2).cast("decimal(6,2)")
+
+
+def _era_score(era: Column) -> Column:
+    return (F.lit(100) - (era - F.lit(Decimal("3.85"))) * F.lit(15)).cast("decimal(10,2)")
+
+
 def batting_factor(lines: DataFrame, teams: DataFrame) -> DataFrame:
     """Batting average against each team's opponents' pitching, times 330."""
     agg = lines.groupBy(F.col("opponent_code").alias("team_code")).agg(
         F.sum("hit").alias("_h"), F.sum("ab").alias("_ab"))
-    avg = ratio("_h", "_ab", 3).cast("decimal(4,3)")
     return (teams.select("team_code").join(agg, "team_code", "left")
-            .select("team_code", avg.alias("avg"))
-            .withColumn("score", (F.col("avg") * F.lit(330)).cast("decimal(10,3)")))
+            .select("team_code", _batting_avg(F.col("_h"), F.col("_ab")).alias("avg"))
+            .withColumn("score", _batting_score(F.col("avg"))))
 
 
 def era_factor(lines: DataFrame, teams: DataFrame) -> DataFrame:
     """Earned run average over each team's own lines, scored around 3.85."""
     agg = lines.groupBy("team_code").agg(F.sum("er").alias("_er"), F.sum("inn").alias("_inn"))
-    era = decimal_ratio(F.col("_er").cast("decimal(20,0)") * F.lit(9), F.col("_inn"), 2).cast("decimal(6,2)")
-    score = F.lit(100) - (F.col("era") - F.lit(Decimal("3.85"))) * F.lit(15)
     return (teams.select("team_code").join(agg, "team_code", "left")
-            .select("team_code", era.alias("era"))
-            .withColumn("score", score.cast("decimal(10,2)")))
+            .select("team_code", _era(F.col("_er"), F.col("_inn")).alias("era"))
+            .withColumn("score", _era_score(F.col("era"))))
+
+
+def pitching_factors(lines: DataFrame, teams: DataFrame) -> DataFrame:
+    """The batting and ERA factors as long rows (team_code, factor, raw_value,
+    score), from one aggregation of the pitching lines.
+
+    Each line counts for its opponent's batting and for its own team's ERA;
+    emitting both roles from one pass lets the two factors share the join
+    chain behind the lines and a single shuffle.
+    """
+    roles = lines.select(F.inline(F.array(
+        F.struct(F.col("opponent_code").alias("team_code"), F.lit(True).alias("_batting"),
+                 F.col("hit"), F.col("ab"), F.lit(None).cast("int").alias("er"),
+                 F.lit(None).cast(lines.schema["inn"].dataType).alias("inn")),
+        F.struct(F.col("team_code"), F.lit(False).alias("_batting"),
+                 F.lit(None).cast("int").alias("hit"), F.lit(None).cast("int").alias("ab"),
+                 F.col("er"), F.col("inn")),
+    )))
+    agg = roles.groupBy("team_code").agg(
+        F.sum(F.when(F.col("_batting"), F.col("hit"))).alias("_h"),
+        F.sum(F.when(F.col("_batting"), F.col("ab"))).alias("_ab"),
+        F.sum(F.when(~F.col("_batting"), F.col("er"))).alias("_er"),
+        F.sum(F.when(~F.col("_batting"), F.col("inn"))).alias("_inn"))
+    avg = _batting_avg(F.col("_h"), F.col("_ab"))
+    era = _era(F.col("_er"), F.col("_inn"))
+    return (teams.select("team_code").join(agg, "team_code", "left")
+            .select("team_code", F.inline(F.array(
+                F.struct(F.lit("batting").alias("factor"), avg.cast(FACTOR_TYPE).alias("raw_value"),
+                         _batting_score(avg).cast(FACTOR_TYPE).alias("score")),
+                F.struct(F.lit("era").alias("factor"), era.cast(FACTOR_TYPE).alias("raw_value"),
+                         _era_score(era).cast(FACTOR_TYPE).alias("score"))))))
 
 
 def todays_fixtures(games: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF.date()) -> DataFrame:
@@ -198,6 +242,28 @@ def _runs_factor(scores: DataFrame, teams: DataFrame, runs: str, sign: int,
             .select("team_code", "avg", score.alias("score")))
 
 
+def runs_factors(scores: DataFrame, teams: DataFrame,
+                 season_start: _dt.date = config.SEASON_START) -> DataFrame:
+    """Runs scored and runs allowed factors as long rows (team_code, factor,
+    raw_value, score), from one aggregation of the season's scores."""
+    rows = _season_score_rows(scores, season_start).filter(F.col("short_name").isNotNull())
+    agg = rows.groupBy("short_name").agg(
+        F.sum("runs_for").alias("_for"), F.sum("runs_against").alias("_against"),
+        F.count(F.lit(1)).alias("_n"))
+    t = "decimal(6,1)"
+    ten = F.lit(10).cast(t)
+    named = teams.select("team_code", first_token("team_name").alias("short_name"))
+    scored = ratio("_for", "_n", 1).cast(t)
+    allowed = ratio("_against", "_n", 1).cast(t)
+    return (named.join(agg, "short_name", "left")
+            .select("team_code", F.inline(F.array(
+                F.struct(F.lit("runs_scored").alias("factor"), scored.cast(FACTOR_TYPE).alias("raw_value"),
+                         (cap(scored, ten) * F.lit(10)).cast("decimal(8,1)").cast(FACTOR_TYPE).alias("score")),
+                F.struct(F.lit("runs_allowed").alias("factor"), allowed.cast(FACTOR_TYPE).alias("raw_value"),
+                         (cap(allowed, ten) * F.lit(-10)).cast("decimal(8,1)").cast(FACTOR_TYPE)
+                         .alias("score"))))))
+
+
 def runs_scored_factor(scores: DataFrame, teams: DataFrame,
                        season_start: _dt.date = config.SEASON_START) -> DataFrame:
     """Season runs scored per game (by short team name), capped at 10, times 10."""
@@ -255,11 +321,9 @@ def team_factors(games: DataFrame, snapshots: DataFrame, links: DataFrame, pitch
     h2h = head_to_head(games, teams, day).withColumn(
         "share", ratio("wins", "meetings", 3))
     return (part(form, "recent_form", "wins")
-            .unionByName(part(batting_factor(lines, teams), "batting", "avg"))
-            .unionByName(part(era_factor(lines, teams), "era", "era"))
+            .unionByName(pitching_factors(lines, teams))
             .unionByName(part(h2h, "head_to_head", "share"))
-            .unionByName(part(runs_scored_factor(scores, teams), "runs_scored", "avg"))
-            .unionByName(part(runs_allowed_factor(scores, teams), "runs_allowed", "avg")))
+            .unionByName(runs_factors(scores, teams)))
 
 
 def team_strength(factors: DataFrame) -> DataFrame:
