@@ -108,8 +108,35 @@ def pick_signals(analysis: DataFrame, band=config.PICK_BAND,
             .select(*SIGNAL_COLUMNS))
 
 
+PAIRS_PER_TASK = 20_000_000
+
+
+def pair_partitions(purchases_bound: int, signals_bound: int, minimum: int,
+                    pairs_per_task: int = PAIRS_PER_TASK) -> int:
+    """How many tasks should form the candidate pairs: enough that none forms
+    more than `pairs_per_task`, given upper bounds on purchases and signals,
+    and never fewer than `minimum`."""
+    estimate = max(purchases_bound, 0) * max(signals_bound, 0)
+    return max(minimum, -(-estimate // pairs_per_task))
+
+
+def pair_partitions_for(payments: DataFrame, markets: DataFrame,
+                        as_of: _dt.datetime = config.DEFAULT_AS_OF,
+                        options=config.PICKABLE_OPTIONS) -> int:
+    """`pair_partitions` from two filtered scans: paid payments bound the
+    purchases with quota, and open markets of a pickable option bound the
+    signals. Neither count needs the history or a shuffle."""
+    spark = payments.sparkSession
+    minimum = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    purchases = paid_payments(payments).count()
+    open_pickable = markets.filter(
+        (F.col("deadline_date") > ts_literal(as_of)) & F.col("bet_option").isin(list(options))).count()
+    return pair_partitions(purchases, open_pickable, minimum)
+
+
 def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
-                    max_min_odds=config.MAX_MIN_ODDS, held: DataFrame | None = None) -> DataFrame:
+                    max_min_odds=config.MAX_MIN_ODDS, held: DataFrame | None = None,
+                    spread: int | None = None) -> DataFrame:
     """Pairs of purchase with quota left and signal whose price meets the
     product's minimum odds (which must be below `max_min_odds`).
 
@@ -136,10 +163,12 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
         purchases = (purchases.withColumn("_user_key", ci_key("user_id"))
                      .join(held, "_user_key", "left").drop("_user_key"))
     # Each purchase fans out into one pair per qualifying signal, so the
-    # purchases are spread over all shuffle partitions before the fan-out:
-    # a task then forms only its share of the pairs, however few input files
-    # the purchases came from.
-    spread = int(quota.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # purchases are spread over `spread` tasks (default: the shuffle
+    # partitions; see `pair_partitions_for`) before the fan-out: a task then
+    # forms only its share of the pairs, however few input files the
+    # purchases came from.
+    if spread is None:
+        spread = int(quota.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = purchases.repartition(spread, "pay_id").join(product_signals.drop("_min_odds"), "prod_id")
     if held is not None:
         owned = F.coalesce(F.array_contains(F.col("_held"), held_key()), F.lit(False))
@@ -178,11 +207,11 @@ def held_signal_keys(picks: DataFrame, signals: DataFrame,
 
 def open_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
                     picks: DataFrame, year: str = config.PICK_YEAR,
-                    max_min_odds=config.MAX_MIN_ODDS) -> DataFrame:
+                    max_min_odds=config.MAX_MIN_ODDS, spread: int | None = None) -> DataFrame:
     """Candidates the user does not already hold: `pick_candidates` less
     `exclude_issued`, computed without shuffling the pairs."""
     held = held_signal_keys(picks, signals, year)
-    return pick_candidates(quota, products, signals, max_min_odds, held=held)
+    return pick_candidates(quota, products, signals, max_min_odds, held=held, spread=spread)
 
 
 def exclude_issued(candidates: DataFrame, picks: DataFrame,

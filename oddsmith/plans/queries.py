@@ -158,13 +158,15 @@ def pick_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
     quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
     signals = picks.pick_signals(_analysis(t, as_of))
-    return picks.pick_candidates(quota, t.products, signals)
+    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
+    return picks.pick_candidates(quota, t.products, signals, spread=spread)
 
 
 def _open_candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
     quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
     signals = picks.pick_signals(_analysis(t, as_of))
-    return picks.open_candidates(quota, t.products, signals, t.picks)
+    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
+    return picks.open_candidates(quota, t.products, signals, t.picks, spread=spread)
 
 
 def pick_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,22 @@ def test_pairs_are_reduced_before_any_shuffle(spark, sf001):
     exchanges = [i for i, line in enumerate(lines[:above_pairs[0]]) if "Exchange" in line]
     assert exchanges, plan
     assert "partial_min" in lines[exchanges[-1] + 1] or "partial_min" in lines[exchanges[-1] + 2], plan
+
+
+def test_pair_tasks_grow_with_the_pair_bound():
+    assert picks.pair_partitions(0, 10, minimum=8) == 8
+    assert picks.pair_partitions(1_000, 1_000, minimum=8, pairs_per_task=1_000) == 1_000
+    assert picks.pair_partitions(1_001, 1_000, minimum=8, pairs_per_task=1_000) == 1_001
+    # A thousandfold larger input spreads over a thousandfold more tasks.
+    small = picks.pair_partitions(20_000, 5_000, minimum=1)
+    large = picks.pair_partitions(20_000_000, 5_000, minimum=1)
+    assert large == 1_000 * small
+
+
+def test_pair_task_bound_counts_paid_purchases_and_open_pickable_markets(spark, sf0001):
+    t = Tables(spark, sf0001)
+    n = picks.pair_partitions_for(t.payments, t.markets)
+    purchases = picks.paid_payments(t.payments).count()
+    assert n == max(8, -(-purchases * q.open_markets(spark, sf0001)
+                         .filter(F.col("bet_option").isin("핸디캡", "일반")).count()
+                         // picks.PAIRS_PER_TASK))
