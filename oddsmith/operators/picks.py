@@ -300,9 +300,12 @@ def one_per_user(candidates: DataFrame, seed: str) -> DataFrame:
     per task before the shuffle, so a user with very many candidates costs no
     more shuffle than any other.
     """
-    payload = [c for c in candidates.columns if c not in ("user_id",)]
-    best = F.min(F.struct(F.col("_digest"), *[F.col(c) for c in DRAW_KEY if c != "_digest"],
-                          *[F.col(c) for c in payload if c not in DRAW_KEY]))
+    # Ties on the digest are broken as in `draw_pick`: the key, the teams,
+    # the selected price; the remaining columns only ride along.
+    order = [*DRAW_KEY, "home_team", "away_team", "selected_odds"]
+    payload = [c for c in candidates.columns if c not in ("user_id", *order)]
+    best = F.min(F.struct(F.col("_digest"), *[F.col(c) for c in order],
+                          *[F.col(c) for c in payload]))
     return (candidates.withColumn("_digest", draw_digest(seed))
             .groupBy("user_id").agg(best.alias("_best"))
             .select("user_id", "_best.*"))
