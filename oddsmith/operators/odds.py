@@ -93,31 +93,6 @@ def _fanout(buckets: DataFrame) -> DataFrame:
     )
 
 
-def price_stats(buckets: DataFrame, zero_price_fanout: bool = True
-                ) -> tuple[DataFrame, DataFrame]:
-    """League and overall lookup tables built from the buckets.
-
-    League table, keyed by BUCKET_KEY: games, hits, rate of the bucket.
-    Overall table, keyed by (sport, option, side, price): summed games and hits
-    over every league and their pooled rate round(hits / games, 2).
-
-    With `zero_price_fanout`, a market whose win or lose price is 0 also matches
-    the buckets of the other sides: every draw and lose bucket is copied under
-    (win, 0), every win and draw bucket under (lose, 0). The league figures of
-    such a key are the largest per column and the overall figures are sums, as
-    an OR-join of a market to all its candidate buckets would give.
-    """
-    b = _fanout(buckets) if zero_price_fanout else buckets.select(*BUCKET_KEY, "games", "hits", "rate")
-    league = b.groupBy(*BUCKET_KEY).agg(
-        F.max("games").alias("games"), F.max("hits").alias("hits"), F.max("rate").alias("rate"))
-    overall = (
-        b.groupBy("sport_type", "bet_option", "side", "odds")
-        .agg(F.sum("games").alias("games"), F.sum("hits").alias("hits"))
-        .withColumn("rate", ratio("hits", "games", 2).cast(RATE))
-    )
-    return league, overall
-
-
 def _lookup_price(side: str) -> Column:
     price = F.col(_PRICE_OF[side])
     if side == "draw":
@@ -126,52 +101,19 @@ def _lookup_price(side: str) -> Column:
     return price
 
 
-def attach_hit_stats(markets: DataFrame, league: DataFrame, overall: DataFrame,
-                     multiplicity: str | None = None) -> DataFrame:
-    """Add {side}_league_{games,hits,rate} and {side}_all_{games,hits,rate}.
-
-    Row-wise left joins only (no aggregation), so the same code serves batch
-    frames and streams joined to static bucket tables. With `multiplicity`,
-    overall games and hits are multiplied by that column (a market listed n
-    times counts its history n times); rates are unchanged by it.
-    """
-    out = markets
-    for side in SIDES:
-        out = out.withColumn(f"_{side}_price", _lookup_price(side))
-    for side in SIDES:
-        lg = league.filter(F.col("side") == side).select(
-            F.col("sport_type").alias("_l_sport"), F.col("bet_option").alias("_l_option"),
-            F.col("league").alias("_l_league"), F.col("odds").alias("_l_odds"),
-            F.col("games").alias(f"{side}_league_games"), F.col("hits").alias(f"{side}_league_hits"),
-            F.col("rate").alias(f"{side}_league_rate"))
-        out = out.join(
-            lg,
-            (F.col("sport_type") == F.col("_l_sport")) & (F.col("bet_option") == F.col("_l_option"))
-            & (F.col("league") == F.col("_l_league")) & (F.col(f"_{side}_price") == F.col("_l_odds")),
-            "left",
-        ).drop("_l_sport", "_l_option", "_l_league", "_l_odds")
-        al = overall.filter(F.col("side") == side).select(
-            F.col("sport_type").alias("_a_sport"), F.col("bet_option").alias("_a_option"),
-            F.col("odds").alias("_a_odds"),
-            F.col("games").alias(f"{side}_all_games"), F.col("hits").alias(f"{side}_all_hits"),
-            F.col("rate").alias(f"{side}_all_rate"))
-        out = out.join(
-            al,
-            (F.col("sport_type") == F.col("_a_sport")) & (F.col("bet_option") == F.col("_a_option"))
-            & (F.col(f"_{side}_price") == F.col("_a_odds")),
-            "left",
-        ).drop("_a_sport", "_a_option", "_a_odds")
-        if multiplicity:
-            out = out.withColumn(f"{side}_all_games", F.col(f"{side}_all_games") * F.col(multiplicity))
-            out = out.withColumn(f"{side}_all_hits", F.col(f"{side}_all_hits") * F.col(multiplicity))
-    return out.drop(*[f"_{s}_price" for s in SIDES])
-
-
 def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True) -> DataFrame:
     """One lookup row per (sport, option, side, price) holding both scopes.
 
-    `all_games`, `all_hits`, `all_rate` pool every league (as in `price_stats`);
-    `by_league` maps each league to its own (games, hits, rate). The map holds
+    `all_games`, `all_hits`, `all_rate` pool every league: summed games and
+    hits and their rate round(hits / games, 2); `by_league` maps each league
+    to its own (games, hits, rate).
+
+    With `zero_price_fanout`, a market whose win or lose price is 0 also
+    matches the buckets of the other sides: every draw and lose bucket is
+    copied under (win, 0), every win and draw bucket under (lose, 0). The
+    league figures of such a key are the largest per column and the pooled
+    figures are sums, as an OR-join of a market to all its candidate buckets
+    would give. The map holds
     one entry per league that quoted the price, so its size is bounded by the
     leagues of one sport, not by the history. Building both scopes in one chain
     of aggregations means the history is scanned and aggregated once.
@@ -193,8 +135,11 @@ def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True) -> DataFram
 
 def lookup_hit_stats(markets: DataFrame, lookup: DataFrame, key: list[str],
                      multiplicity: str | None = None) -> DataFrame:
-    """The same columns as `attach_hit_stats`, for frames whose `key` columns
-    identify each row (one row per distinct market), from a `price_lookup`.
+    """Add {side}_league_{games,hits,rate} and {side}_all_{games,hits,rate}
+    from a `price_lookup`, for frames whose `key` columns identify each row
+    (one row per distinct market). With `multiplicity`, pooled games and hits
+    are multiplied by that column (a market listed n times counts its history
+    n times); rates are unchanged by it.
 
     Markets are unpivoted to one row per side, joined once to the lookup on
     (sport, option, side, price), and folded back to one row per market. The
@@ -235,6 +180,36 @@ def lookup_hit_stats(markets: DataFrame, lookup: DataFrame, key: list[str],
     return joined.groupBy(*carried).agg(*figures)
 
 
+def attach_lookup_stats(markets: DataFrame, lookup: DataFrame,
+                        multiplicity: str | None = None) -> DataFrame:
+    """The columns of `lookup_hit_stats`, by one left join per side: row-wise
+    with no aggregation, so it serves streams joined to a static, materialised
+    lookup (three joins against one table built from one pass over the
+    history)."""
+    out = markets
+    for side in SIDES:
+        table = lookup.filter(F.col("side") == side).select(
+            F.col("sport_type").alias("_k_sport"), F.col("bet_option").alias("_k_option"),
+            F.col("odds").alias("_k_odds"), "all_games", "all_hits", "all_rate", "by_league")
+        scale = F.col(multiplicity) if multiplicity else F.lit(1)
+        own = F.try_element_at("by_league", F.col("league"))
+        out = (
+            out.join(table,
+                     (F.col("sport_type") == F.col("_k_sport")) & (F.col("bet_option") == F.col("_k_option"))
+                     & (_lookup_price(side) == F.col("_k_odds")), "left")
+            .withColumns({
+                f"{side}_league_games": own["games"],
+                f"{side}_league_hits": own["hits"],
+                f"{side}_league_rate": own["rate"],
+                f"{side}_all_games": F.col("all_games") * scale,
+                f"{side}_all_hits": F.col("all_hits") * scale,
+                f"{side}_all_rate": F.col("all_rate"),
+            })
+            .drop("_k_sport", "_k_option", "_k_odds", "all_games", "all_hits", "all_rate", "by_league")
+        )
+    return out
+
+
 def ev(rate: str | Column, price: str | Column) -> Column:
     """Expected value of a 10,000 stake: (rate * price - 1) * 10000, exact decimal."""
     r = F.col(rate) if isinstance(rate, str) else rate

@@ -95,15 +95,14 @@ def stream_market_analysis(spark: SparkSession, data_dir: str,
     """Markets read as a stream and analysed against materialised buckets."""
     work = work_dir or run_dir(spark, "stream_market_analysis")
     t = Tables(spark, data_dir)
-    league, overall = odds.price_stats(odds.odds_buckets(t.market_results), zero_price_fanout=True)
-    league = sinks.write_snapshot(league, f"{work}/league_buckets")
-    overall = sinks.write_snapshot(overall, f"{work}/overall_buckets")
+    lookup = sinks.write_snapshot(odds.price_lookup(odds.odds_buckets(t.market_results)),
+                                  f"{work}/price_lookup")
     stream = (spark.readStream.schema(MARKETS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("pathGlobFilter", "markets.parquet")
               .parquet(data_dir))
     q = stream_analysis.start_stream_market_analysis(
-        stream, league, overall, f"{work}/analysis", f"{work}/_checkpoint", as_of)
+        stream, lookup, f"{work}/analysis", f"{work}/_checkpoint", as_of)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/analysis")
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oddsmith import config
 from oddsmith.functions.columns import ratio
 from oddsmith.functions.rules import ANALYSIS_RULES, RuleSet
-from oddsmith.operators.odds import (BUCKET_KEY, add_expected_values, attach_hit_stats,
+from oddsmith.operators.odds import (BUCKET_KEY, add_expected_values, attach_lookup_stats,
                                      open_markets, outcome_hits)
 from oddsmith.schemas import RATE
 
@@ -23,18 +23,19 @@ STREAM_ANALYSIS_COLUMNS = [
 ]
 
 
-def start_stream_market_analysis(market_stream: DataFrame, league: DataFrame, overall: DataFrame,
+def start_stream_market_analysis(market_stream: DataFrame, lookup: DataFrame,
                                  sink_path: str, checkpoint_dir: str,
                                  as_of: _dt.datetime = config.DEFAULT_AS_OF,
                                  available_now: bool = True) -> StreamingQuery:
-    """Analyse each arriving open market against static bucket tables.
+    """Analyse each arriving open market against a static price lookup
+    (`odds.price_lookup`).
 
     Stream-static left joins only, so no state is kept; each arriving row is
-    treated as its own market. The bucket tables should be materialised
-    (written or checkpointed) so micro-batches do not recompute the history.
-    The file sink with a checkpoint appends each batch exactly once.
+    treated as its own market. The lookup should be materialised (written or
+    checkpointed) so micro-batches do not recompute the history. The file
+    sink with a checkpoint appends each batch exactly once.
     """
-    rows = attach_hit_stats(open_markets(market_stream, as_of), league, overall)
+    rows = attach_lookup_stats(open_markets(market_stream, as_of), lookup)
     out = add_expected_values(rows).select(*STREAM_ANALYSIS_COLUMNS)
     writer = (out.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))

@@ -80,15 +80,14 @@ def test_stream_buckets_equal_batch_buckets_after_restart(spark, sf001, scratch_
 
 def test_stream_market_analysis_equals_batch_per_row(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
-    league, overall = odds.price_stats(odds.odds_buckets(t.market_results))
-    league = sinks.write_snapshot(league, f"{scratch_dir}/lb")
-    overall = sinks.write_snapshot(overall, f"{scratch_dir}/ob")
+    lookup = sinks.write_snapshot(odds.price_lookup(odds.odds_buckets(t.market_results)),
+                                  f"{scratch_dir}/lookup")
     sources = _split_into_files(t.markets, f"{scratch_dir}/src", 3)
     landing = f"{scratch_dir}/landing"
     for upto in (2, 3):
         _stage(spark, sources, landing, upto)
         stream = spark.readStream.schema(MARKETS).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-        sa.start_stream_market_analysis(stream, league, overall, f"{scratch_dir}/out",
+        sa.start_stream_market_analysis(stream, lookup, f"{scratch_dir}/out",
                                         f"{scratch_dir}/ckpt", AS_OF).awaitTermination()
     got = spark.read.parquet(f"{scratch_dir}/out")
     assert got.count() == odds.open_markets(t.markets, AS_OF).count()
