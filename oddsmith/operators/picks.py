@@ -318,7 +318,9 @@ def dense_positions(df: DataFrame, order: list[str], digest_col: str = "_digest"
     Rows are numbered inside buckets named by the digest's first hex characters,
     and each bucket is offset by the row count of the buckets before it. The
     bucket table has at most 16**prefix_chars rows; md5 spreads rows evenly over
-    buckets, so no single task numbers more than its share.
+    buckets, so no single task numbers more than its share. `df` is read twice
+    (counts and positions), so pass a stored or checkpointed frame when it is
+    expensive to compute.
     """
     from pyspark.sql import Window
 

@@ -229,7 +229,9 @@ def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEE
     t = Tables(spark, data_dir)
     current = t.picks
     cands = _open_candidates(t, policy, as_of)
-    best = picks.one_per_user(cands, seed)
+    # One row per user, stored once: numbering reads it twice (bucket counts
+    # and positions), and the pairs behind it must be formed only once.
+    best = sinks.write_snapshot(picks.one_per_user(cands, seed), f"{out}/_drawn")
     numbered = picks.dense_positions(best, ["_digest", "user_id"])
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)
     new = sinks.write_snapshot(
