@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return.
+"""DuckDB SQL that states what some queries return, used to test them.
 
 Each `.sql` file sits beside the operator module that answers the query and is
 named for what it computes. The SQL reads the operational tables as views
@@ -26,7 +26,7 @@ def _raw(name: str) -> str:
 
 
 def oracle_sql(name: str) -> str:
-    """The reference SQL named `name`, with `{{other}}` replaced by the SQL of
+    """The SQL statement named `name`, with `{{other}}` replaced by the SQL of
     `other` as a parenthesised subquery."""
     def expand(m: re.Match) -> str:
         return "(\n" + oracle_sql(m.group(1)).rstrip().rstrip(";") + "\n)"
