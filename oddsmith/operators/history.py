@@ -54,3 +54,26 @@ def approx_price_quantiles(results: DataFrame, accuracy: int = 10000) -> DataFra
             .select("sport_type", "bet_option",
                     F.col("q")[0].cast(ODDS).alias("p50"),
                     F.col("q")[1].cast(ODDS).alias("p90")))
+
+
+def underdog_win_rate(results: DataFrame) -> DataFrame:
+    """How often the longer-priced side wins, per sport, league and option.
+
+    Over decided rows (result exactly 승 or 패) with both a positive win and a
+    positive lose price that differ: the underdog is the side with the higher
+    price, and it won when the result names that side. A low rate in a league
+    means its prices rank the sides well; a rate near one half means they
+    hardly separate winners from losers. Repeated rows count as often as they
+    occur, as everywhere in the history.
+    """
+    win, lose = F.col("odds_win"), F.col("odds_lose")
+    decided = results.filter(
+        F.col("game_result").isin(config.SELECT_WIN, config.SELECT_LOSE)
+        & (win > 0) & (lose > 0) & (win != lose))
+    underdog_won = (((win > lose) & (F.col("game_result") == config.SELECT_WIN))
+                    | ((lose > win) & (F.col("game_result") == config.SELECT_LOSE)))
+    return (
+        decided.groupBy("sport_type", "league", "bet_option")
+        .agg(F.count(F.lit(1)).alias("decided"), F.count_if(underdog_won).alias("underdog_wins"))
+        .withColumn("underdog_rate", F.col("underdog_wins") / F.col("decided"))
+    )

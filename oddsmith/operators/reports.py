@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.functions.columns import ratio
+from oddsmith.functions.columns import ci_key, ratio
 
 
 def user_pick_performance(picks: DataFrame) -> DataFrame:
@@ -52,3 +52,38 @@ def approx_distinct_bettors(picks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return (picks.groupBy("league", "bet_option")
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
+
+
+EXPOSURE_KEY = ["year", "round", "game_number", "league", "sport_type", "bet_option", "selection"]
+
+
+def pick_exposure(picks: DataFrame, markets: DataFrame) -> DataFrame:
+    """Pending picks concentrated on one market and selection.
+
+    Per market key and selection (compared ignoring case and trailing spaces,
+    reported in that compared form): pending picks, distinct users, distinct
+    purchases, units, and the latest deadline of the matching offered market
+    (NULL when it is not on offer). Markets with many pending picks are where
+    one result settles, refunds or pays most at once.
+
+    Distinct users and purchases are counted in two aggregation steps (first
+    per key and user or purchase, then per key), each partially combined, so
+    a market held by a third of all users never gathers its rows in one task.
+    """
+    keyed = picks.filter(F.col("pick_result") == config.PICK_PENDING).select(
+        *[ci_key(c).alias(c) for c in EXPOSURE_KEY], "user_id", "pay_id", "pick_units")
+    per_purchase = keyed.groupBy(*EXPOSURE_KEY, "user_id", "pay_id").agg(
+        F.count(F.lit(1)).alias("_picks"), F.sum("pick_units").alias("_units"))
+    per_user = per_purchase.groupBy(*EXPOSURE_KEY, "user_id").agg(
+        F.sum("_picks").alias("_picks"), F.sum("_units").alias("_units"),
+        F.count("pay_id").alias("_purchases"))
+    totals = per_user.groupBy(*EXPOSURE_KEY).agg(
+        F.sum("_picks").alias("pending"),
+        F.count("user_id").alias("users"),
+        F.sum("_purchases").alias("purchases"),
+        F.sum("_units").alias("units"))
+    market_key = EXPOSURE_KEY[:-1]
+    offered = (markets.select(*[ci_key(c).alias(c) for c in market_key], "deadline_date")
+               .groupBy(*market_key).agg(F.max("deadline_date").alias("deadline")))
+    return totals.join(offered, market_key, "left").select(
+        *EXPOSURE_KEY, "pending", "users", "purchases", "units", "deadline")

@@ -85,6 +85,11 @@ def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.odds_calibration(Tables(spark, data_dir).market_results)
 
 
+def underdog_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of decided two-way markets won by the longer-priced side."""
+    return history.underdog_win_rate(Tables(spark, data_dir).market_results)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.approx_price_quantiles(Tables(spark, data_dir).market_results)
 
@@ -259,6 +264,12 @@ def daily_pick_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_pick_summary(Tables(spark, data_dir).picks)
 
 
+def pick_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending picks, users and purchases per market and selection."""
+    t = Tables(spark, data_dir)
+    return reports.pick_exposure(t.picks, t.markets)
+
+
 def approx_distinct_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_bettors(Tables(spark, data_dir).picks)
 
