@@ -158,7 +158,8 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
     catalogue = products.filter(F.col("pick_mp") < F.lit(max_min_odds)).select(
         "prod_id", F.col("pick_mp").alias("_min_odds"))
     product_signals = catalogue.join(signals, F.col("_min_odds") <= F.col("selected_odds"))
-    purchases = quota.select(*PURCHASE_KEY, *[c for c in ("next_seq",) if c in quota.columns])
+    purchases = quota.select(*PURCHASE_KEY, *[c for c in ("next_seq", "_best_prefix")
+                                               if c in quota.columns])
     if held is not None:
         purchases = (purchases.withColumn("_user_key", ci_key("user_id"))
                      .join(held, "_user_key", "left").drop("_user_key"))
@@ -311,6 +312,37 @@ def one_per_user(candidates: DataFrame, seed: str) -> DataFrame:
             .select("user_id", "_best.*"))
 
 
+def digest_prefix(digest: Column) -> Column:
+    """The first 15 hex digits of a digest as a number: ordered like the
+    digests themselves wherever those 60 bits differ."""
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+
+
+def draw_per_user(quota: DataFrame, products: DataFrame, signals: DataFrame,
+                  picks: DataFrame, seed: str, year: str = config.PICK_YEAR,
+                  max_min_odds=config.MAX_MIN_ODDS, spread: int | None = None) -> DataFrame:
+    """`one_per_user` over `open_candidates`, without sorting the pairs.
+
+    The pairs are formed twice and never stored. The first pass keeps only
+    each user's smallest digest prefix, a hash aggregate of one number per
+    user. The second pass attaches that prefix to the user's purchases before
+    the fan-out and keeps only the pairs that reach it: the winner and,
+    rarely, pairs sharing its 60-bit prefix. The exact minimum (full digest,
+    then the tie columns) is taken over those few rows. Hashing the pairs
+    twice is cheaper than sorting them, which is what a grouped minimum of a
+    struct with text fields does in every task.
+    """
+    held = held_signal_keys(picks, signals, year)
+    first = (pick_candidates(quota, products, signals, max_min_odds, held=held, spread=spread)
+             .groupBy("user_id").agg(F.min(digest_prefix(draw_digest(seed))).alias("_best_prefix")))
+    marked = quota.join(first.withColumnRenamed("user_id", "_u"),
+                        quota["user_id"].eqNullSafe(F.col("_u"))).drop("_u")
+    survivors = (pick_candidates(marked, products, signals, max_min_odds, held=held, spread=spread)
+                 .filter(digest_prefix(draw_digest(seed)) == F.col("_best_prefix"))
+                 .drop("_best_prefix"))
+    return one_per_user(survivors, seed)
+
+
 def dense_positions(df: DataFrame, order: list[str], digest_col: str = "_digest",
                     prefix_chars: int = 3) -> DataFrame:
     """Add `position` = 1, 2, ... in `order` (which must start with the hex digest).

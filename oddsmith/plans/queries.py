@@ -233,10 +233,13 @@ def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEE
     out = out_dir or run_dir(spark, "issue_pick_round")
     t = Tables(spark, data_dir)
     current = t.picks
-    cands = _open_candidates(t, policy, as_of)
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
+    signals = picks.pick_signals(_analysis(t, as_of))
+    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
+    drawn = picks.draw_per_user(quota, t.products, signals, current, seed, spread=spread)
     # One row per user, stored once: numbering reads it twice (bucket counts
-    # and positions), and the pairs behind it must be formed only once.
-    best = sinks.write_snapshot(picks.one_per_user(cands, seed), f"{out}/_drawn")
+    # and positions), and the pairs behind it must not be formed again.
+    best = sinks.write_snapshot(drawn, f"{out}/_drawn")
     numbered = picks.dense_positions(best, ["_digest", "user_id"])
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)
     new = sinks.write_snapshot(

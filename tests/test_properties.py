@@ -149,3 +149,21 @@ def test_pair_task_bound_counts_paid_purchases_and_open_pickable_markets(spark,
     assert n == max(8, -(-purchases * q.open_markets(spark, sf0001)
                          .filter(F.col("bet_option").isin("핸디캡", "일반")).count()
                          // picks.PAIRS_PER_TASK))
+
+
+def test_two_pass_draw_equals_grouped_minimum(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        t = Tables(spark, folder)
+        signals = picks.pick_signals(odds.market_analysis(t.markets, t.market_results))
+        quota = picks.remaining_quota(t.payments, t.products, t.picks, "v2")
+        grouped = picks.one_per_user(picks.open_candidates(quota, t.products, signals, t.picks), "s")
+        two_pass = picks.draw_per_user(quota, t.products, signals, t.picks, "s").select(grouped.columns)
+        assert grouped.count() > 0, folder
+        assert grouped.exceptAll(two_pass).count() == 0 and two_pass.exceptAll(grouped).count() == 0, folder
+
+
+def test_digest_prefix_orders_like_the_digest(spark):
+    digests = ["0" * 32, "0" * 14 + "1" + "f" * 17, "7fffffffffffffff" + "0" * 16, "f" * 32]
+    df = spark.createDataFrame([(x,) for x in digests], "d string")
+    got = [r.p for r in df.select(picks.digest_prefix(F.col("d")).alias("p")).collect()]
+    assert got == sorted(got) and len(set(got)) == len(got) and got[-1] == 2 ** 60 - 1
