@@ -167,3 +167,23 @@ def test_digest_prefix_orders_like_the_digest(spark):
     df = spark.createDataFrame([(x,) for x in digests], "d string")
     got = [r.p for r in df.select(picks.digest_prefix(F.col("d")).alias("p")).collect()]
     assert got == sorted(got) and len(set(got)) == len(got) and got[-1] == 2 ** 60 - 1
+
+
+def test_hot_user_holding_a_third_of_purchases(spark, sf001):
+    t = Tables(spark, sf001)
+    hot = F.when(F.abs(F.xxhash64("pay_id")) % 3 == 0, F.lit("hot-user")).otherwise(F.col("user_id"))
+    payments = t.payments.withColumn("user_id", hot)
+    owned = t.picks.join(payments.select("pay_id", F.col("user_id").alias("_u")), "pay_id", "left")
+    held = owned.withColumn("user_id", F.coalesce("_u", "user_id")).drop("_u")
+    signals = picks.pick_signals(odds.market_analysis(t.markets, t.market_results))
+    quota = picks.remaining_quota(payments, t.products, held, "v2")
+    assert quota.filter(F.col("user_id") == "hot-user").count() * 4 > quota.count()
+    plain = picks.exclude_issued(picks.pick_candidates(quota, t.products, signals), held)
+    fast = picks.open_candidates(quota, t.products, signals, held)
+    cols = picks.CANDIDATE_COLUMNS
+    assert fast.select(cols).exceptAll(plain.select(cols)).count() == 0
+    assert plain.select(cols).exceptAll(fast.select(cols)).count() == 0
+    grouped = picks.one_per_user(plain, "s")
+    two_pass = picks.draw_per_user(quota, t.products, signals, held, "s").select(grouped.columns)
+    assert grouped.exceptAll(two_pass).count() == 0 and two_pass.exceptAll(grouped).count() == 0
+    assert two_pass.filter(F.col("user_id") == "hot-user").count() == 1
