@@ -320,7 +320,8 @@ def digest_prefix(digest: Column) -> Column:
 
 def draw_per_user(quota: DataFrame, products: DataFrame, signals: DataFrame,
                   picks: DataFrame, seed: str, year: str = config.PICK_YEAR,
-                  max_min_odds=config.MAX_MIN_ODDS, spread: int | None = None) -> DataFrame:
+                  max_min_odds=config.MAX_MIN_ODDS, spread: int | None = None,
+                  held: DataFrame | None = None) -> DataFrame:
     """`one_per_user` over `open_candidates`, without sorting the pairs.
 
     The pairs are formed twice and never stored. The first pass keeps only
@@ -330,9 +331,11 @@ def draw_per_user(quota: DataFrame, products: DataFrame, signals: DataFrame,
     rarely, pairs sharing its 60-bit prefix. The exact minimum (full digest,
     then the tie columns) is taken over those few rows. Hashing the pairs
     twice is cheaper than sorting them, which is what a grouped minimum of a
-    struct with text fields does in every task.
+    struct with text fields does in every task. Both passes read `quota`,
+    `signals` and the held keys (`held`, default `held_signal_keys`); pass
+    stored frames to read the picks only once.
     """
-    held = held_signal_keys(picks, signals, year)
+    held = held if held is not None else held_signal_keys(picks, signals, year)
     first = (pick_candidates(quota, products, signals, max_min_odds, held=held, spread=spread)
              .groupBy("user_id").agg(F.min(digest_prefix(draw_digest(seed))).alias("_best_prefix")))
     marked = quota.join(first.withColumnRenamed("user_id", "_u"),

@@ -166,9 +166,22 @@ def _candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
     return picks.pick_candidates(quota, t.products, signals, spread=spread)
 
 
-def _open_candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
-    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
+def _stored_signals(t: Tables, as_of: _dt.datetime, out: str | None = None) -> DataFrame:
+    """Pick signals computed once and stored: the pair plans read them several
+    times with different columns, and each read would otherwise repeat the
+    market analysis over the whole history. Jobs with a run folder write them
+    there; read-only queries checkpoint them in the shared folder."""
     signals = picks.pick_signals(_analysis(t, as_of))
+    if out is not None:
+        return sinks.write_snapshot(signals, f"{out}/_signals")
+    shared_dir(t.spark)
+    return signals.checkpoint(eager=True)
+
+
+def _open_candidates(t: Tables, policy: str, as_of: _dt.datetime,
+                     out: str | None = None) -> DataFrame:
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
+    signals = _stored_signals(t, as_of, out)
     spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
     return picks.open_candidates(quota, t.products, signals, t.picks, spread=spread)
 
@@ -199,7 +212,7 @@ def issue_pick(spark: SparkSession, data_dir: str, policy: str, seed: str,
     store the new picks table in `out_dir`/picks. Returns the new row(s)."""
     t = Tables(spark, data_dir)
     current = t.picks
-    cands = _open_candidates(t, policy, as_of)
+    cands = _open_candidates(t, policy, as_of, out_dir)
     chosen = picks.draw_pick(cands, seed)
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)
     new = sinks.write_snapshot(picks.new_pick_rows(chosen, current, as_of, pick_seq=seq),
@@ -233,10 +246,14 @@ def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEE
     out = out_dir or run_dir(spark, "issue_pick_round")
     t = Tables(spark, data_dir)
     current = t.picks
-    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
-    signals = picks.pick_signals(_analysis(t, as_of))
+    # The pair passes read signals, quotas and held keys twice each; all three
+    # are small next to the pairs and are stored once.
+    signals = _stored_signals(t, as_of, out)
+    quota = sinks.write_snapshot(picks.remaining_quota(t.payments, t.products, current, policy),
+                                 f"{out}/_quota")
+    held = sinks.write_snapshot(picks.held_signal_keys(current, signals), f"{out}/_held")
     spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
-    drawn = picks.draw_per_user(quota, t.products, signals, current, seed, spread=spread)
+    drawn = picks.draw_per_user(quota, t.products, signals, current, seed, spread=spread, held=held)
     # One row per user, stored once: numbering reads it twice (bucket counts
     # and positions), and the pairs behind it must not be formed again.
     best = sinks.write_snapshot(drawn, f"{out}/_drawn")
