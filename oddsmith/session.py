@@ -24,6 +24,17 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, shuffle_partitions_per_core: int = 3) -> dict[str, str]:
+    """Settings for a cluster with `total_cores` executor cores.
+
+    Shuffle partitions start at a few per core; adaptive execution coalesces
+    them down to the advisory size and splits skewed ones, so this number is
+    the ceiling for the widest stage (the candidate-pair fan-out asks for more
+    when its bound requires).
+    """
+    return {"spark.sql.shuffle.partitions": str(max(200, total_cores * shuffle_partitions_per_core))}
+
+
 def build_session(master: str | None = None, app_name: str = "oddsmith",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings applied on top of `conf`."""
