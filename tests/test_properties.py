@@ -187,3 +187,9 @@ def test_hot_user_holding_a_third_of_purchases(spark, sf001):
     two_pass = picks.draw_per_user(quota, t.products, signals, held, "s").select(grouped.columns)
     assert grouped.exceptAll(two_pass).count() == 0 and two_pass.exceptAll(grouped).count() == 0
     assert two_pass.filter(F.col("user_id") == "hot-user").count() == 1
+
+
+def test_cluster_conf_scales_shuffle_partitions_with_cores():
+    from oddsmith.session import cluster_conf
+    assert cluster_conf(10) == {"spark.sql.shuffle.partitions": "200"}
+    assert cluster_conf(4000) == {"spark.sql.shuffle.partitions": "12000"}
