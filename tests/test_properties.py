@@ -193,3 +193,27 @@ def test_cluster_conf_scales_shuffle_partitions_with_cores():
     from oddsmith.session import cluster_conf
     assert cluster_conf(10) == {"spark.sql.shuffle.partitions": "200"}
     assert cluster_conf(4000) == {"spark.sql.shuffle.partitions": "12000"}
+
+
+def test_settlement_with_a_third_of_picks_on_one_market(spark, sf001, scratch_dir):
+    from oddsmith.oracles import oracle_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_over
+
+    t = Tables(spark, sf001)
+    parts = ["year", "round", "game_number", "league", "sport_type", "bet_option",
+             "home_team", "away_team"]
+    hot_market = (t.market_results.filter(F.col("game_result") == "승")
+                  .select(F.min(F.struct(*parts)).alias("m")).first()["m"])
+    hot = F.abs(F.xxhash64("pick_id")) % 3 == 0
+    moved = t.picks.select(
+        *[F.when(hot, F.lit(hot_market[c])).otherwise(F.col(c)).alias(c)
+          if c in parts else F.col(c) for c in t.picks.columns])
+    moved.write.parquet(f"{scratch_dir}/picks.parquet")
+    derived = spark.read.parquet(f"{scratch_dir}/picks.parquet")
+    got = settlement.settle_picks(derived, t.market_results, AS_OF)
+    duck = duck_over(sf001)
+    duck.execute(f"CREATE OR REPLACE VIEW picks AS SELECT * FROM read_parquet('{scratch_dir}/picks.parquet')")
+    assert_same_rows(got.select("pick_id", "pick_result", "game_result", "update_dt"), duck,
+                     oracle_sql("settle_picks"))
+    duck.close()
