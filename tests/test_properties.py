@@ -217,3 +217,18 @@ def test_settlement_with_a_third_of_picks_on_one_market(spark, sf001, scratch_di
     assert_same_rows(got.select("pick_id", "pick_result", "game_result", "update_dt"), duck,
                      oracle_sql("settle_picks"))
     duck.close()
+
+
+def test_two_pass_draw_never_sorts_the_pairs(spark, sf001):
+    t = Tables(spark, sf001)
+    signals = picks.pick_signals(odds.market_analysis(t.markets, t.market_results))
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, "v2")
+    plan = _plan(picks.draw_per_user(quota, t.products, signals, t.picks, "s"))
+    lines = plan.splitlines()
+    prefix_mins = [line for line in lines if "HashAggregate" in line and "partial_min(" in line
+                   and "conv(" in line]
+    assert prefix_mins, plan
+    for i, line in enumerate(lines):
+        if "SortAggregate" in line and "partial_min" in line:
+            below = "\n".join(lines[i + 1:i + 4])
+            assert "_best_prefix" in below, plan
