@@ -31,11 +31,13 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def read_or_none(spark, path: str, schema=None) -> DataFrame | None:
-    """The table at `path`, or None when nothing has been written there yet."""
+    """The table at `path`, or None when the path doesn't exist; other errors are raised."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
