@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 
 from oddsmith.session import run_dir
 
+#: Python workers get rows in batches of at most so many rows and bytes.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+                "spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20}
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """`df`, after lowering the session's Arrow batch limits to `BATCH_LIMITS`.
+
+    Rows that hold whole texts then take little memory in a Python worker and
+    in the task that feeds it, however long the texts are.
+    """
+    conf = df.sparkSession.conf
+    for key, most in BATCH_LIMITS.items():
+        now = int(conf.get(key).rstrip("b"))
+        if now <= 0 or now > most:
+            conf.set(key, str(most))
+    return df
+
+
+def values_of(batch: pa.RecordBatch, column: str) -> Iterator:
+    """A column's values one by one, so that only one text at a time is a Python object."""
+    return (value.as_py() for value in batch.column(column))
+
+
 def stored(df: DataFrame, step: str) -> DataFrame:
     """Write `df` to a fresh folder below the shared one and return it read back.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from oddsmith.llm.common import stored
+from oddsmith.llm.common import in_small_batches, stored
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -89,7 +89,7 @@ def curve_shards(df: DataFrame, dimensions: list[str], shards: int, tie_breaker:
     if shards < 1:
         raise ValueError("shards must be at least 1")
     columns = [c for c in df.columns if c.lower() not in ("shard", "slot")]
-    packed = df.select(F.struct(*columns).alias("row"), curve_position(df, dimensions, bits).alias("curve"),
+    packed = in_small_batches(df).select(F.struct(*columns).alias("row"), curve_position(df, dimensions, bits).alias("curve"),
                        F.col(tie_breaker).alias("tie"))
     # Rows are numbered by sorted partition: its number in the upper bits, the position in the lower 33.
     ranked = stored(packed.repartitionByRange("curve", "tie").sortWithinPartitions("curve", "tie")

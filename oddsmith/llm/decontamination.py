@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import WordHashes, stored, text_or_empty
+from oddsmith.llm.common import WordHashes, in_small_batches, stored, text_or_empty, values_of
 
 #: Items are looked for in blocks whose texts take at most so many bytes.
 ITEM_BLOCK_BYTES = 16 << 20
@@ -150,7 +150,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", text_or_empty().alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     results = []
     for block in range(blocks):
@@ -160,7 +160,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(shared.value, shingle_words, similarity, radius)
             for batch in batches:
-                rows = [(i, *found) for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                rows = [(i, *found) for i, text in zip(values_of(batch, "doc_id"), values_of(batch, "text"))
                         for found in index.search(text)]
                 if rows:
                     ids, *rest = zip(*rows)

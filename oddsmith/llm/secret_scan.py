@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import text_or_empty, unseen_texts
+from oddsmith.llm.common import in_small_batches, text_or_empty, unseen_texts, values_of
 from oddsmith.plans.sinks import read_or_none
 
 LEDGER_SCHEMA = "digest binary, rules string, findings array<struct<kind:string,start:int,end:int>>"
@@ -65,11 +65,11 @@ def _scan(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
         find = secret_finder(rules)
         for batch in batches:
             found = [[{"kind": k, "start": a, "end": b} for k, a, b in find(t)]
-                     for t in batch.column("text").to_pylist()]
+                     for t in values_of(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(found, spans)],
                                              names=["digest", "findings"])
 
-    return texts.select("digest", "text").mapInArrow(
+    return in_small_batches(texts).select("digest", "text").mapInArrow(
         run, "digest binary, findings array<struct<kind:string,start:int,end:int>>")
 
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import stored, text_or_empty
+from oddsmith.llm.common import in_small_batches, stored, text_or_empty, values_of
 from oddsmith.llm.components import component_labels
 
 #: Fingerprints with one index key that a task compares with each other;
@@ -53,12 +53,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
+            found = np.array([fingerprint(t, shingle_words) for t in values_of(batch, "text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+    return in_small_batches(docs).select("doc_id", text_or_empty().alias("text")).mapInArrow(
         run, f"doc_id {id_type}, fingerprint long")
 
 

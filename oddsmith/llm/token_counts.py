@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import text_or_empty, unseen_texts
+from oddsmith.llm.common import in_small_batches, text_or_empty, unseen_texts
 from oddsmith.plans.sinks import read_or_none
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
@@ -97,7 +97,7 @@ def _count_texts(texts: DataFrame, path: str) -> DataFrame:
                 [batch.column("digest"), pa.array(count(batch.column("text").to_pylist()), pa.int64())],
                 names=["digest", "n_tokens"])
 
-    return texts.select("digest", "text").mapInArrow(run, "digest binary, n_tokens long")
+    return in_small_batches(texts).select("digest", "text").mapInArrow(run, "digest binary, n_tokens long")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: int = 512) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import WordHashes, text_or_empty
+from oddsmith.llm.common import WordHashes, in_small_batches, text_or_empty, values_of
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -104,7 +104,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings =
         hashes = WordHashes()
         for batch in batches:
             found = [np.unique(ngram_features(hashes.of(t), bits)).astype(np.int32).tobytes()
-                     for t in batch.column("text").to_pylist()]
+                     for t in values_of(batch, "text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.binary())],
                 names=["doc_id", "toxic", "features"])
@@ -120,7 +120,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings =
                             "weight": np.append(model.weight.astype(np.float64), model.bias)})
 
     # The sample has at most max_rows rows of two numbers each.
-    marked = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    marked = (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
               .join(F.broadcast(sample.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))), "doc_id"))
     weights = (marked.select("doc_id", "toxic", "text")
                .mapInArrow(featurise, "doc_id long, toxic int, features binary")
@@ -159,12 +159,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = text_scorer(weights.value)
         for batch in batches:
-            scores = [score(t) for t in batch.column("text").to_pylist()]
+            scores = [score(t) for t in values_of(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
                                              names=["doc_id", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", text_or_empty().alias("text"))
+    return (in_small_batches(docs).select("doc_id", text_or_empty().alias("text"))
             .mapInArrow(run, f"doc_id {id_type}, score double")
             .withColumn("predicted", (F.col("score") >= model.settings.threshold).cast("int")))
 
@@ -176,7 +176,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = text_scorer(weights.value)
         for batch in batches:
-            clean = [score(t or "") < model.settings.threshold for t in batch.column("text").to_pylist()]
+            clean = [score(t or "") < model.settings.threshold for t in values_of(batch, "text")]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
