@@ -17,11 +17,11 @@ from oddsmith import config
 from oddsmith.operators import (forecast, history, names, odds, picks, reports, settlement,
                                 strength)
 from oddsmith.plans import sinks, stores
-from oddsmith.schemas import MARKET_RESULTS, MARKETS, PICK_COLUMNS
+from oddsmith.schemas import PICK_COLUMNS
 from oddsmith.session import run_dir, shared_dir
 from oddsmith.sources import Tables
 from oddsmith.sources import ingest as ingest_mod
-from oddsmith.sources.tables import table_path
+from oddsmith.sources.tables import stream_table, table_path
 from oddsmith.streaming import analysis as stream_analysis
 from oddsmith.streaming import settlement as stream_settle
 
@@ -96,30 +96,24 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_analysis(spark: SparkSession, data_dir: str,
                            as_of: _dt.datetime = AS_OF, work_dir: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1000) -> DataFrame:
     """Markets read as a stream and analysed against materialised buckets."""
     work = work_dir or run_dir(spark, "stream_market_analysis")
     t = Tables(spark, data_dir)
     lookup = sinks.write_snapshot(odds.price_lookup(odds.odds_buckets(t.market_results)),
                                   f"{work}/price_lookup")
-    stream = (spark.readStream.schema(MARKETS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", "markets.parquet")
-              .parquet(data_dir))
+    stream = stream_table(spark, data_dir, "markets", max_files_per_trigger)
     q = stream_analysis.start_stream_market_analysis(
         stream, lookup, f"{work}/analysis", f"{work}/_checkpoint", as_of)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/analysis")
+    return spark.read.schema(stream_analysis.STREAM_ANALYSIS_SCHEMA).parquet(f"{work}/analysis")
 
 
 def stream_odds_buckets(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Bucket totals kept in streaming state while market results arrive."""
     work = work_dir or run_dir(spark, "stream_odds_buckets")
-    stream = (spark.readStream.schema(MARKET_RESULTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", "market_results.parquet")
-              .parquet(data_dir))
+    stream = stream_table(spark, data_dir, "market_results", max_files_per_trigger)
     q = stream_analysis.start_stream_odds_buckets(stream, f"{work}/changes", f"{work}/_checkpoint")
     q.awaitTermination()
     return stream_analysis.current_buckets(spark, f"{work}/changes")
@@ -311,13 +305,10 @@ def pick_settlement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settlement(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF,
-                      work_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                      work_dir: str | None = None, max_files_per_trigger: int = 1000) -> DataFrame:
     """Settle picks from market results read as a stream."""
     work = work_dir or run_dir(spark, "stream_settlement")
-    stream = (spark.readStream.schema(MARKET_RESULTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", "market_results.parquet")
-              .parquet(data_dir))
+    stream = stream_table(spark, data_dir, "market_results", max_files_per_trigger)
     initial = table_path(data_dir, "picks")
     q = stream_settle.start_stream_settlement(stream, initial, work, f"{work}/_checkpoint", as_of)
     q.awaitTermination()

@@ -16,6 +16,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read table `name` as a stream, whether it's one file or a folder of part files.
+
+    The pattern in the path makes the source list what it finds there; a plain
+    path would have to be a folder.
+    """
+    pattern = f"{table_path(base_dir, name)[:-1]}[t]"
+    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(pattern))
+
+
 class Tables:
     """Lazy access to every table of one data folder: `Tables(spark, d).markets`."""
 

@@ -21,6 +21,10 @@ STREAM_ANALYSIS_COLUMNS = [
     "odds_win", "odds_draw", "odds_lose", "win_league_rate", "lose_league_rate",
     "win_all_rate", "lose_all_rate", "win_league_ev", "lose_league_ev",
 ]
+#: Declared, so that a stream without an open market reads as an empty table.
+STREAM_ANALYSIS_SCHEMA = ", ".join(
+    f"{c} {'decimal(8,2)' if c.startswith('odds_') else 'decimal(3,2)' if c.endswith('_rate') else 'decimal(14,2)' if c.endswith('_ev') else 'string'}"
+    for c in STREAM_ANALYSIS_COLUMNS)
 
 
 def start_stream_market_analysis(market_stream: DataFrame, lookup: DataFrame,

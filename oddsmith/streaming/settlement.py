@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsmith import config
 from oddsmith.operators.settlement import settle_picks
+from oddsmith.plans.sinks import append_rows, read_or_none
 from oddsmith.schemas import PICKS
 
 
@@ -36,8 +38,7 @@ def start_stream_settlement(results_stream: DataFrame, initial_picks_path: str,
         base = spark.read.schema(PICKS).parquet(base_path)
         settled = settle_picks(base, batch, as_of)
         settled.write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1) \
-            .write.mode("overwrite").json(f"{state_dir}/latest")
+        append_rows(spark.range(batch_id, batch_id + 1, 1, 1), f"{state_dir}/finished")
 
     writer = (results_stream.writeStream.foreachBatch(settle_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -46,10 +47,8 @@ def start_stream_settlement(results_stream: DataFrame, initial_picks_path: str,
 
 
 def latest_picks(spark: SparkSession, state_dir: str, initial_picks_path: str) -> DataFrame:
-    """The newest picks snapshot written by the stream (the input if none)."""
-    try:
-        latest = spark.read.json(f"{state_dir}/latest").first()
-    except Exception:
-        latest = None
-    path = snapshot_path(state_dir, latest["batch_id"]) if latest else initial_picks_path
+    """The newest picks snapshot that the stream finished (the input if none)."""
+    finished = read_or_none(spark, f"{state_dir}/finished", "id long")
+    latest = None if finished is None else finished.agg(F.max("id")).first()[0]
+    path = initial_picks_path if latest is None else snapshot_path(state_dir, latest)
     return spark.read.schema(PICKS).parquet(path)

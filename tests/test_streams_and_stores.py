@@ -4,10 +4,11 @@ replace exactly the days they should."""
 import datetime as _dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.operators import odds, settlement
-from oddsmith.plans import sinks, stores
+from oddsmith.plans import queries, sinks, stores
 from oddsmith.schemas import MARKET_RESULTS, MARKETS, MATCH_FORECAST_COLUMNS
 from oddsmith.sources import Tables
 from oddsmith.streaming import analysis as sa
@@ -141,3 +142,26 @@ def test_team_strength_day_is_replaced(spark, scratch_dir):
     out = stores.store_team_strength(b, table, AS_OF.date())
     assert sorted(r.v for r in out.collect()) == [2, 3]
     assert spark.read.parquet(table).count() == 3
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
+    for name in ("markets", "market_results", "picks"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for stream, batch in ((queries.stream_settlement, queries.settle_picks),
+                          (queries.stream_odds_buckets, queries.odds_buckets),
+                          (queries.stream_market_analysis, None)):
+        got = stream(spark, scratch_dir)
+        expected = (batch or stream)(spark, sf0001).select(*got.columns)
+        assert got.count() and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_stream_without_open_markets_is_empty(spark, sf0001):
+    assert queries.stream_market_analysis(spark, sf0001, as_of=_dt.datetime(2100, 1, 1)).isEmpty()
+
+
+def test_damaged_snapshots_raise(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/state/finished")
+    with open(f"{scratch_dir}/state/finished/part-0.parquet", "w") as file:
+        file.write("not a table")  # made up for the test: a damaged file
+    with pytest.raises(Exception):
+        ss.latest_picks(spark, f"{scratch_dir}/state", f"{scratch_dir}/picks.parquet")
