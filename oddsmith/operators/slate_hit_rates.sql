@@ -1,58 +1,55 @@
--- Forecast rates: baseball history under the forecast rules, OR-joined to
--- every distinct slate market as in the market analysis.
-WITH f AS (
-    SELECT *,
-        coalesce((game_result = '승' AND bet_option IN ('승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'))
-                 OR (game_result = '언더' AND bet_option IN ('언더오버','전반 언더오버')), false) AS w_cnt,
-        coalesce((game_result = '승' AND bet_option IN ('승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'))
-                 OR (game_result = '언더' AND bet_option IN ('언더오버','전반 언더오버')), false) AS w_rate,
-        coalesce((game_result = '무' AND bet_option IN ('승패','핸디캡','승무패','전반 승무패'))
-                 OR (game_result IN ('1','①') AND bet_option = '승1패')
-                 OR (game_result IN ('5','⑤') AND bet_option = '승5패'), false) AS d_cnt,
-        coalesce((game_result = '무' AND bet_option IN ('일반','핸디캡','승무패','전반 승무패'))
-                 OR (game_result IN ('1','①') AND bet_option = '승1패')
-                 OR (game_result IN ('5','⑤') AND bet_option = '승5패'), false) AS d_rate,
-        coalesce((game_result = '패' AND bet_option IN ('승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'))
-                 OR (game_result = '오버' AND bet_option = '언더오버'), false) AS l_cnt,
-        coalesce((game_result = '패' AND bet_option IN ('승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'))
-                 OR (game_result = '오버' AND bet_option IN ('언더오버','전반 언더오버')), false) AS l_rate
+-- Hit rates of today's slate from baseball history. A rule says which result
+-- makes a side hit for which options, and whether it adds to the pooled hits
+-- (counts) or to the league's rate (rates).
+WITH rules(side, results, options, counts, rates) AS (VALUES
+    ('win', ['승'], ['승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'], true, true),
+    ('win', ['언더'], ['언더오버','전반 언더오버'], true, true),
+    ('draw', ['무'], ['핸디캡','승무패','전반 승무패'], true, true),
+    ('draw', ['무'], ['승패'], true, false),
+    ('draw', ['무'], ['일반'], false, true),
+    ('draw', ['1','①'], ['승1패'], true, true),
+    ('draw', ['5','⑤'], ['승5패'], true, true),
+    ('lose', ['패'], ['승패','핸디캡','승1패','승5패','승무패','전반 승무패','소수핸디캡'], true, true),
+    ('lose', ['오버'], ['언더오버'], true, true),
+    ('lose', ['오버'], ['전반 언더오버'], false, true)
+),
+played AS (
+    SELECT bet_option, league, game_result, unnest(['win', 'draw', 'lose']) AS side,
+           unnest([odds_win, odds_draw, odds_lose]) AS price
     FROM market_results WHERE sport_type = '야구'
 ),
-bk AS (
-    SELECT sport_type, bet_option, league, odds_win AS bw, 0::DECIMAL(8,2) AS bd, 0::DECIMAL(8,2) AS bl,
-           count(*) AS n, sum(w_cnt::INT) AS h, sum(w_rate::INT) AS rh
-    FROM f GROUP BY sport_type, bet_option, league, odds_win
-    UNION ALL
-    SELECT sport_type, bet_option, league, 0::DECIMAL(8,2), odds_draw, 0::DECIMAL(8,2),
-           count(*), sum(d_cnt::INT), sum(d_rate::INT)
-    FROM f GROUP BY sport_type, bet_option, league, odds_draw
-    UNION ALL
-    SELECT sport_type, bet_option, league, 0::DECIMAL(8,2), 0::DECIMAL(8,2), odds_lose,
-           count(*), sum(l_cnt::INT), sum(l_rate::INT)
-    FROM f GROUP BY sport_type, bet_option, league, odds_lose
+prices AS (
+    SELECT p.bet_option, p.league, p.side, p.price, count(*) AS games,
+           count(*) FILTER (WHERE r.counts) AS hits,
+           (((200 * count(*) FILTER (WHERE r.rates) + count(*)) // (2 * count(*)))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS rate
+    FROM played p LEFT JOIN rules r
+      ON r.side = p.side AND list_contains(r.results, p.game_result) AND list_contains(r.options, p.bet_option)
+    GROUP BY p.bet_option, p.league, p.side, p.price
 ),
-b AS (SELECT *, (((200 * rh + n) // (2 * n))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS rate FROM bk),
-m AS (SELECT DISTINCT * FROM {{todays_slate}}),
-j AS (
-    SELECT m.*, b.n, b.h, b.rate,
-           m.odds_win = b.bw AS mw, (m.odds_draw NOT IN (0, 1)) AND m.odds_draw = b.bd AS md,
-           m.odds_lose = b.bl AS ml, m.league = b.league AS same
-    FROM m LEFT JOIN b ON m.sport_type = b.sport_type AND m.bet_option = b.bet_option
-     AND (m.odds_win = b.bw OR m.odds_draw = b.bd OR m.odds_lose = b.bl)
+slate AS (SELECT *, row_number() OVER () AS market FROM (SELECT DISTINCT * FROM {{todays_slate}})),
+sides AS (
+    SELECT market, bet_option, league, 'win' AS side, odds_win AS price FROM slate
+    UNION ALL SELECT market, bet_option, league, 'draw', odds_draw FROM slate WHERE odds_draw NOT IN (0, 1)
+    UNION ALL SELECT market, bet_option, league, 'lose', odds_lose FROM slate
+),
+readings AS (
+    SELECT s.market, s.side, s.league = p.league AS own, p.games, p.hits, p.rate
+    FROM sides s JOIN prices p USING (bet_option, side, price)
+    UNION ALL
+    SELECT s.market, s.side, s.league = p.league, p.games, p.hits, p.rate
+    FROM sides s JOIN prices p USING (bet_option)
+    WHERE s.price = 0 AND p.side <> s.side
 ),
-g AS (
-    SELECT game_number, game_date, bet_option, home_team, away_team, odds_win, odds_draw, odds_lose, team_code,
-           max(CASE WHEN mw AND same THEN rate END) AS win_league_rate,
-           max(CASE WHEN md AND same THEN rate END) AS draw_league_rate,
-           max(CASE WHEN ml AND same THEN rate END) AS lose_league_rate,
-           sum(CASE WHEN mw THEN h END) AS wh, sum(CASE WHEN mw THEN n END) AS wn,
-           sum(CASE WHEN md THEN h END) AS dh, sum(CASE WHEN md THEN n END) AS dn,
-           sum(CASE WHEN ml THEN h END) AS lh, sum(CASE WHEN ml THEN n END) AS ln
-    FROM j GROUP BY ALL
+found AS (
+    SELECT market, side, max(rate) FILTER (WHERE own) AS league_rate,
+           (((200 * sum(hits) + sum(games)) // (2 * sum(games)))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS all_rate
+    FROM readings GROUP BY market, side
 )
-SELECT game_number, game_date, bet_option, home_team, away_team, odds_win, odds_draw, odds_lose, team_code,
-       win_league_rate, draw_league_rate, lose_league_rate,
-       (((200 * wh + wn) // (2 * wn))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS win_all_rate,
-       (((200 * dh + dn) // (2 * dn))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS draw_all_rate,
-       (((200 * lh + ln) // (2 * ln))::DECIMAL(18,0) * 0.01)::DECIMAL(3,2) AS lose_all_rate
-FROM g
+SELECT s.game_number, s.game_date, s.bet_option, s.home_team, s.away_team, s.odds_win, s.odds_draw, s.odds_lose,
+       s.team_code, w.league_rate AS win_league_rate, d.league_rate AS draw_league_rate,
+       l.league_rate AS lose_league_rate, w.all_rate AS win_all_rate, d.all_rate AS draw_all_rate,
+       l.all_rate AS lose_all_rate
+FROM slate s
+LEFT JOIN found w ON w.market = s.market AND w.side = 'win'
+LEFT JOIN found d ON d.market = s.market AND d.side = 'draw'
+LEFT JOIN found l ON l.market = s.market AND l.side = 'lose'
