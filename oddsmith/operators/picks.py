@@ -10,6 +10,7 @@ dropped, and one candidate is drawn by a seeded hash so a run is reproducible.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,15 +110,17 @@ def pick_signals(analysis: DataFrame, band=config.PICK_BAND,
 
 
 PAIRS_PER_TASK = 20_000_000
+MAX_PAIR_TASKS = 100_000
 
 
 def pair_partitions(purchases_bound: int, signals_bound: int, minimum: int,
                     pairs_per_task: int = PAIRS_PER_TASK) -> int:
     """How many tasks should form the candidate pairs: enough that none forms
     more than `pairs_per_task`, given upper bounds on purchases and signals,
-    and never fewer than `minimum`."""
+    and never fewer than `minimum`. Beyond `MAX_PAIR_TASKS` tasks grow longer
+    instead, since a scheduler can't hold any number of them."""
     estimate = max(purchases_bound, 0) * max(signals_bound, 0)
-    return max(minimum, -(-estimate // pairs_per_task))
+    return max(minimum, min(MAX_PAIR_TASKS, -(-estimate // pairs_per_task)))
 
 
 def pair_partitions_for(payments: DataFrame, markets: DataFrame,
@@ -142,12 +145,11 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
 
     Products form a fixed, small catalogue, so signals are first matched to
     the products they qualify for (a nested loop over the catalogue only) and
-    purchases then meet them through an equi-join on the product id; no
-    purchase-by-signal nested loop is planned. Adaptive execution broadcasts
-    the product signals once their measured size is under the broadcast
-    threshold, and otherwise splits the purchases of a popular product over
-    several tasks (skew join), so a product holding a third of all purchases
-    still spreads.
+    purchases then meet them through an equi-join; no purchase-by-signal nested
+    loop is planned. Purchases and signals are each cut into blocks, and a task
+    joins one block of either side within a product. So a product or a user
+    holding a third of all purchases spreads over many tasks, whether or not
+    the signals are small enough to be broadcast.
 
     With `held` (from `held_signal_keys`), each purchase first receives its
     user's held keys and pairs the user already holds are dropped as they are
@@ -163,14 +165,22 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
     if held is not None:
         purchases = (purchases.withColumn("_user_key", ci_key("user_id"))
                      .join(held, "_user_key", "left").drop("_user_key"))
-    # Each purchase fans out into one pair per qualifying signal, so the
-    # purchases are spread over `spread` tasks (default: the shuffle
-    # partitions; see `pair_partitions_for`) before the fan-out: a task then
-    # forms only its share of the pairs, however few input files the
-    # purchases came from.
+    # `spread` tasks (default: the shuffle partitions; see `pair_partitions_for`)
+    # share the pairs: about its square root of blocks on either side.
     if spread is None:
         spread = int(quota.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = purchases.repartition(spread, "pay_id").join(product_signals.drop("_min_odds"), "prod_id")
+    blocks = math.isqrt(max(spread, 1) - 1) + 1
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def own_block(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
+
+    key = ["prod_id", "_purchase_block", "_signal_block"]
+    blocked = (purchases.withColumn("_purchase_block", own_block("pay_id"))
+               .withColumn("_signal_block", every_block).repartition(spread, *key))
+    offered = (product_signals.drop("_min_odds").withColumn("_signal_block", own_block(*signals.columns))
+               .withColumn("_purchase_block", every_block).repartition(spread, *key))
+    pairs = blocked.join(offered, key).drop("_purchase_block", "_signal_block")
     if held is not None:
         owned = F.coalesce(F.array_contains(F.col("_held"), held_key()), F.lit(False))
         pairs = pairs.filter(~owned).drop("_held")

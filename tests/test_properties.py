@@ -2,6 +2,7 @@
 quotas and never repeats a held pick, ids are dense, results do not depend on
 partitioning, and plans stay free of Python UDFs and cartesian products."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.operators import names, odds, picks, settlement
@@ -232,3 +233,30 @@ def test_two_pass_draw_never_sorts_the_pairs(spark, sf001):
         if "SortAggregate" in line and "partial_min" in line:
             below = "\n".join(lines[i + 1:i + 4])
             assert "_best_prefix" in below, plan
+
+
+@pytest.mark.parametrize("hot", ["prod_id", "user_id"])
+def test_pairs_spread_without_broadcasts(spark, sf001, hot):
+    """A third of the purchases on one product or user still divides over the tasks."""
+    t = Tables(spark, sf001)
+    quota = picks.remaining_quota(t.payments, t.products, t.picks, "v2")
+    first = quota.select(hot).filter(f"{hot} IS NOT NULL").orderBy(hot).first()[0]
+    quota = quota.withColumn(hot, F.when(F.col("pay_id") % 3 == 0, F.lit(first)).otherwise(F.col(hot)))
+    signals = picks.pick_signals(odds.market_analysis(t.markets, t.market_results))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    expected = picks.pick_candidates(quota, t.products, signals).count()
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pairs = picks.pick_candidates(quota, t.products, signals, spread=16)
+        counts = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(counts) == expected
+    assert len(counts) >= 8 and max(counts) < expected / 4
+
+
+def test_renaming_scans_the_history_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    renamed = names.normalize_team_names(t.market_results, t.team_aliases)
+    plan = renamed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("game_result") and sum("odds_win" in line and "Relation" in line for line in plan.splitlines()) == 1
