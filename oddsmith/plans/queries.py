@@ -46,6 +46,28 @@ def market_analysis_refresh(spark: SparkSession, data_dir: str,
     return sinks.replace_table(rows, f"{out}/market_analysis")
 
 
+#: Noon on the 26th of each month of the year up to the data's own clock.
+MONTHLY_RUNS = [_dt.datetime(2025 + m // 12, m % 12 + 1, 26, 12) for m in range(4, 16)]
+
+
+def market_analysis_history(spark: SparkSession, data_dir: str, runs: list[_dt.datetime] | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """The market analysis as it would have been at each of `runs`, stored run by run.
+
+    A run knows the results of games before its `as_of`, and those without a
+    date. Each run has its own folder in `out_dir`, so running it again
+    replaces its rows only; the table of all stored runs is returned.
+    """
+    out = out_dir or run_dir(spark, "market_analysis_history")
+    t = Tables(spark, data_dir)
+    for as_of in sorted(set(MONTHLY_RUNS if runs is None else runs)):
+        at = F.lit(as_of).cast("timestamp_ntz")
+        known = t.market_results.filter(F.col("game_date").isNull() | (F.col("game_date") < at))
+        rows = odds.market_analysis(t.markets, known, as_of).select(at.alias("as_of"), "*")
+        sinks.replace_table(rows, f"{out}/run={as_of:%Y%m%dT%H%M%S}")
+    return spark.read.parquet(out).drop("run")
+
+
 def open_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.open_markets(Tables(spark, data_dir).markets, AS_OF)
 
@@ -228,40 +250,54 @@ def issue_pick_v2(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
     return issue_pick(spark, data_dir, "v2", seed, as_of, out).select(*ISSUED_OUT)
 
 
-def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
-                     policy: str = "v2", as_of: _dt.datetime = AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
-    """At most one new pick for every eligible user in one job.
+def issue_round(spark: SparkSession, data_dir: str, policy: str, seed: str,
+                as_of: _dt.datetime, out_dir: str) -> DataFrame:
+    """Issue at most one new pick to every eligible user in one job.
 
     Users share no quota, so issuing one pick to each of them equals a legal
     sequence of one-pick runs. Ids continue densely after the current maximum
-    in order of (digest, user).
+    in order of (digest, user). The new picks table is stored in
+    `out_dir`/picks; returns the new rows.
     """
-    out = out_dir or run_dir(spark, "issue_pick_round")
     t = Tables(spark, data_dir)
     current = t.picks
     # The pair passes read signals, quotas and held keys twice each; all three
     # are small next to the pairs and are stored once.
-    signals = _stored_signals(t, as_of, out)
+    signals = _stored_signals(t, as_of, out_dir)
     quota = sinks.write_snapshot(picks.remaining_quota(t.payments, t.products, current, policy),
-                                 f"{out}/_quota")
-    held = sinks.write_snapshot(picks.held_signal_keys(current, signals), f"{out}/_held")
+                                 f"{out_dir}/_quota")
+    held = sinks.write_snapshot(picks.held_signal_keys(current, signals), f"{out_dir}/_held")
     spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
     drawn = picks.draw_per_user(quota, t.products, signals, current, seed, spread=spread, held=held)
     # One row per user, stored once: numbering reads it twice (bucket counts
     # and positions), and the pairs behind it must not be formed again.
-    best = sinks.write_snapshot(drawn, f"{out}/_drawn")
+    best = sinks.write_snapshot(drawn, f"{out_dir}/_drawn")
     numbered = picks.dense_positions(best, ["_digest", "user_id"])
     seq = F.col("next_seq") if policy == "v2" else F.lit(1)
     new = sinks.write_snapshot(
         picks.new_pick_rows(numbered, current, as_of, pick_seq=seq, position=F.col("position")),
-        f"{out}/issued")
+        f"{out_dir}/issued")
     updated = settlement.backfill_game_date(current.unionByName(new), t.markets)
-    sinks.write_snapshot(updated, f"{out}/picks")
+    sinks.write_snapshot(updated, f"{out_dir}/picks")
+    return new
+
+
+def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
+                     as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """A bulk round in which misses and cancellations give a purchase its quota back."""
+    new = issue_round(spark, data_dir, "v2", seed, as_of, out_dir or run_dir(spark, "issue_pick_round"))
     return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection",
                       "round", "game_number", "bet_option")
 
 
+def issue_pick_round_v1(spark: SparkSession, data_dir: str, seed: str = "42",
+                        as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """A bulk round under the original quota, which every issued pick uses up for good."""
+    new = issue_round(spark, data_dir, "v1", seed, as_of, out_dir or run_dir(spark, "issue_pick_round_v1"))
+    return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number",
+                      "league", "sport_type", "bet_option", "selection", "pick_result")
+
+
 def backfill_pick_game_date(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "backfill_pick_game_date")
