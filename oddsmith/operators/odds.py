@@ -246,9 +246,9 @@ def market_analysis(markets: DataFrame, results: DataFrame,
     return add_expected_values(out).select(*MARKET_ANALYSIS_COLUMNS)
 
 
-def _wide_hit_stats(markets: DataFrame, results: DataFrame,
-                    as_of: _dt.datetime) -> DataFrame:
-    lookup = price_lookup(odds_buckets(results), zero_price_fanout=False)
+def _wide_hit_stats(markets: DataFrame, results: DataFrame, as_of: _dt.datetime,
+                    zero_price_fanout: bool = False) -> DataFrame:
+    lookup = price_lookup(odds_buckets(results), zero_price_fanout)
     markets_n = distinct_markets(open_markets(markets, as_of), ANALYSIS_MARKET_COLUMNS)
     return lookup_hit_stats(markets_n, lookup, ANALYSIS_MARKET_COLUMNS, multiplicity="listed")
 
@@ -276,8 +276,10 @@ _LONG_COLUMNS = ["round", "game_number", "league", "sport_type", "bet_option",
 def league_hit_stats(markets: DataFrame, results: DataFrame,
                      as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per distinct open market and side: games, hits, rate of its own league's
-    bucket at that side's exact price (NULL without one; draw guarded)."""
-    return _side_rows(_wide_hit_stats(markets, results, as_of), ("league",)).select(*_LONG_COLUMNS)
+    bucket at that side's exact price (NULL without one; draw guarded). A win or
+    lose price of 0 also takes the buckets of the other sides, each figure the
+    largest."""
+    return _side_rows(_wide_hit_stats(markets, results, as_of, zero_price_fanout=True), ("league",)).select(*_LONG_COLUMNS)
 
 
 def overall_hit_stats(markets: DataFrame, results: DataFrame,
@@ -291,7 +293,8 @@ def overall_hit_stats(markets: DataFrame, results: DataFrame,
 def expected_value(markets: DataFrame, results: DataFrame,
                    as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Expected value per open market, side and scope from the rounded rates."""
-    rows = _side_rows(_wide_hit_stats(markets, results, as_of), ("league", "all"))
+    rows = _side_rows(_wide_hit_stats(markets, results, as_of, zero_price_fanout=True), ("league",)).unionByName(
+        _side_rows(_wide_hit_stats(markets, results, as_of), ("all",)))
     return rows.select("round", "game_number", "league", "sport_type", "bet_option",
                        "home_team", "away_team", "side", "scope", "odds", "rate",
                        ev("rate", "odds").alias("ev"))

@@ -1,6 +1,6 @@
 WITH v AS (
     SELECT *, coalesce(pick_result = '경기 전' AND pick_id >= 18 AND res IS NOT NULL, false) AS go,
-           CASE WHEN res = '취소' THEN '취소' WHEN res = selection THEN '적중' ELSE '비적중' END AS outcome
+           CASE WHEN rtrim(res) = '취소' THEN '취소' WHEN lower(rtrim(res)) = lower(rtrim(selection)) THEN '적중' ELSE '비적중' END AS outcome
     FROM {{settled_view}}
 )
 SELECT pick_id,

@@ -5,7 +5,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from oddsmith.operators import odds
+from oddsmith.operators import odds, settlement
 from oddsmith.plans import queries
 from oddsmith.sources import Tables
 
@@ -50,3 +50,9 @@ def test_analysis_history_keeps_other_runs(spark, sf0001, scratch_dir):
         got = both.filter(F.col("as_of") == at).drop("as_of")
         assert got.count() == expected.count() > 0
         assert got.exceptAll(expected.select(*got.columns)).isEmpty()
+
+
+def test_result_with_trailing_space_settles_as_a_hit(spark):
+    rows = spark.createDataFrame([("승 ", "승"), ("취소 ", "승"), ("패", "승"), ("승", None)], "result string, selection string")
+    got = [r[0] for r in rows.select(settlement.outcome(F.col("result"), F.col("selection"))).collect()]
+    assert got == ["적중", "취소", "비적중", "비적중"]
