@@ -55,9 +55,9 @@ def _expected(p, matching):
     if not eligible or not settling:
         return p["pick_result"], p["game_result"]
     res = settling[0]
-    if res == config.RESULT_CANCELLED:
+    if res.rstrip() == config.RESULT_CANCELLED:
         return config.PICK_CANCELLED, res
-    return (config.PICK_HIT if p["selection"] is not None and res == p["selection"]
+    return (config.PICK_HIT if p["selection"] is not None and res.rstrip() == p["selection"]
             else config.PICK_MISS), res
 
 
