@@ -17,6 +17,7 @@ WITH digested AS (
 )
 SELECT ((SELECT coalesce(max(pick_id), 0) FROM picks)
         + row_number() OVER (ORDER BY digest, user_id NULLS FIRST))::BIGINT AS pick_id,
-       pay_id, user_id, prod_id, next_seq::INTEGER AS pick_seq, selection, round, game_number, bet_option
+       pay_id, user_id, prod_id, next_seq::INTEGER AS pick_seq, selection, round, game_number, bet_option,
+       league, sport_type, home_team, away_team
 FROM ranked
 WHERE rn = 1

@@ -9,15 +9,16 @@ write below a fresh run folder inside the shared folder named by
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.operators import (forecast, history, names, odds, picks, reports, settlement,
+from oddsmith.operators import (backtest, forecast, history, names, odds, picks, reports, settlement,
                                 strength)
-from oddsmith.plans import sinks, stores
-from oddsmith.schemas import PICK_COLUMNS
+from oddsmith.plans import issuing, sinks, stores
+from oddsmith.plans.desk import PickDesk
 from oddsmith.session import run_dir, shared_dir
 from oddsmith.sources import Tables
 from oddsmith.sources import ingest as ingest_mod
@@ -28,6 +29,7 @@ from oddsmith.streaming import settlement as stream_settle
 AS_OF = config.DEFAULT_AS_OF
 TODAY = config.DEFAULT_AS_OF.date()
 DEFAULT_SEED = "oddsmith"
+CYCLE_EVERY = _dt.timedelta(minutes=20)
 
 CANDIDATE_OUT = picks.CANDIDATE_COLUMNS
 ISSUED_OUT = ["pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection", "round",
@@ -143,10 +145,6 @@ def stream_odds_buckets(spark: SparkSession, data_dir: str, work_dir: str | None
 
 # ---------------------------------------------------------------- quotas and picks
 
-def _analysis(t: Tables, as_of: _dt.datetime) -> DataFrame:
-    return odds.market_analysis(t.markets, t.market_results, as_of)
-
-
 def remaining_quota_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return picks.remaining_quota(t.payments, t.products, t.picks, "v1").select(
@@ -171,133 +169,85 @@ def purchase_quota_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "pay_id", "user_id", "quota", "issued", "refunded", "remaining_v1", "remaining_v2", "next_seq")
 
 
-def pick_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return picks.pick_signals(_analysis(Tables(spark, data_dir), AS_OF))
-
+def pick_signals(spark: SparkSession, data_dir: str, analysis_path: str | None = None) -> DataFrame:
+    """Signals of a stored market analysis, or of a new one. So in all pick jobs that take `analysis_path`."""
+    return issuing.signals_of(Tables(spark, data_dir, market_analysis=analysis_path), AS_OF)
 
-def _candidates(t: Tables, policy: str, as_of: _dt.datetime) -> DataFrame:
-    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
-    signals = picks.pick_signals(_analysis(t, as_of))
-    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
-    return picks.pick_candidates(quota, t.products, signals, spread=spread)
 
+def pick_candidates(spark: SparkSession, data_dir: str, analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    return issuing.candidates(t, "v1", AS_OF).select(*CANDIDATE_OUT)
 
-def _stored_signals(t: Tables, as_of: _dt.datetime, out: str | None = None) -> DataFrame:
-    """Pick signals computed once and stored: the pair plans read them several
-    times with different columns, and each read would otherwise repeat the
-    market analysis over the whole history. Jobs with a run folder write them
-    there; read-only queries checkpoint them in the shared folder."""
-    signals = picks.pick_signals(_analysis(t, as_of))
-    if out is not None:
-        return sinks.write_snapshot(signals, f"{out}/_signals")
-    shared_dir(t.spark)
-    return signals.checkpoint(eager=True)
 
+def exclude_issued(spark: SparkSession, data_dir: str, analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    return issuing.open_candidates(t, "v1", AS_OF).select(*CANDIDATE_OUT)
 
-def _open_candidates(t: Tables, policy: str, as_of: _dt.datetime,
-                     out: str | None = None) -> DataFrame:
-    quota = picks.remaining_quota(t.payments, t.products, t.picks, policy)
-    signals = _stored_signals(t, as_of, out)
-    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
-    return picks.open_candidates(quota, t.products, signals, t.picks, spread=spread)
 
+def draw_pick(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
+              analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    return picks.draw_pick(issuing.open_candidates(t, "v1", AS_OF), seed).select(*CANDIDATE_OUT)
 
-def pick_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _candidates(Tables(spark, data_dir), "v1", AS_OF).select(*CANDIDATE_OUT)
-
-
-def exclude_issued(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return _open_candidates(t, "v1", AS_OF).select(*CANDIDATE_OUT)
 
-
-def draw_pick(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return picks.draw_pick(_open_candidates(t, "v1", AS_OF), seed).select(*CANDIDATE_OUT)
-
-
-def new_pick_rows(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED) -> DataFrame:
-    t = Tables(spark, data_dir)
-    chosen = picks.draw_pick(_open_candidates(t, "v1", AS_OF), seed)
+def new_pick_rows(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
+                  analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    chosen = picks.draw_pick(issuing.open_candidates(t, "v1", AS_OF), seed)
     return picks.new_pick_rows(chosen, t.picks, AS_OF)
 
 
-def issue_pick(spark: SparkSession, data_dir: str, policy: str, seed: str,
-               as_of: _dt.datetime, out_dir: str) -> DataFrame:
-    """Draw one pick under `policy`, append it to picks, fill game dates, and
-    store the new picks table in `out_dir`/picks. Returns the new row(s)."""
-    t = Tables(spark, data_dir)
-    current = t.picks
-    cands = _open_candidates(t, policy, as_of, out_dir)
-    chosen = picks.draw_pick(cands, seed)
-    seq = F.col("next_seq") if policy == "v2" else F.lit(1)
-    new = sinks.write_snapshot(picks.new_pick_rows(chosen, current, as_of, pick_seq=seq),
-                               f"{out_dir}/issued")
-    updated = settlement.backfill_game_date(current.unionByName(new.select(*PICK_COLUMNS)), t.markets)
-    sinks.write_snapshot(updated, f"{out_dir}/picks")
-    return new
-
-
-def issue_pick_v1(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
-                  as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def issue_pick_v1(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
+                  out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
     out = out_dir or run_dir(spark, "issue_pick_v1")
-    return issue_pick(spark, data_dir, "v1", seed, as_of, out).select(*ISSUED_OUT)
+    return issuing.issue_pick(t, "v1", seed, as_of, out).select(*ISSUED_OUT)
 
 
-def issue_pick_v2(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
-                  as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def issue_pick_v2(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
+                  out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
     out = out_dir or run_dir(spark, "issue_pick_v2")
-    return issue_pick(spark, data_dir, "v2", seed, as_of, out).select(*ISSUED_OUT)
-
+    return issuing.issue_pick(t, "v2", seed, as_of, out).select(*ISSUED_OUT)
 
-def issue_round(spark: SparkSession, data_dir: str, policy: str, seed: str,
-                as_of: _dt.datetime, out_dir: str) -> DataFrame:
-    """Issue at most one new pick to every eligible user in one job.
 
-    Users share no quota, so issuing one pick to each of them equals a legal
-    sequence of one-pick runs. Ids continue densely after the current maximum
-    in order of (digest, user). The new picks table is stored in
-    `out_dir`/picks; returns the new rows.
-    """
-    t = Tables(spark, data_dir)
-    current = t.picks
-    # The pair passes read signals, quotas and held keys twice each; all three
-    # are small next to the pairs and are stored once.
-    signals = _stored_signals(t, as_of, out_dir)
-    quota = sinks.write_snapshot(picks.remaining_quota(t.payments, t.products, current, policy),
-                                 f"{out_dir}/_quota")
-    held = sinks.write_snapshot(picks.held_signal_keys(current, signals), f"{out_dir}/_held")
-    spread = picks.pair_partitions_for(t.payments, t.markets, as_of)
-    drawn = picks.draw_per_user(quota, t.products, signals, current, seed, spread=spread, held=held)
-    # One row per user, stored once: numbering reads it twice (bucket counts
-    # and positions), and the pairs behind it must not be formed again.
-    best = sinks.write_snapshot(drawn, f"{out_dir}/_drawn")
-    numbered = picks.dense_positions(best, ["_digest", "user_id"])
-    seq = F.col("next_seq") if policy == "v2" else F.lit(1)
-    new = sinks.write_snapshot(
-        picks.new_pick_rows(numbered, current, as_of, pick_seq=seq, position=F.col("position")),
-        f"{out_dir}/issued")
-    updated = settlement.backfill_game_date(current.unionByName(new), t.markets)
-    sinks.write_snapshot(updated, f"{out_dir}/picks")
-    return new
-
-
-def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
-                     as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
+                     out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
     """A bulk round in which misses and cancellations give a purchase its quota back."""
-    new = issue_round(spark, data_dir, "v2", seed, as_of, out_dir or run_dir(spark, "issue_pick_round"))
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    new = issuing.issue_round(t, "v2", seed, as_of, out_dir or run_dir(spark, "issue_pick_round"))
     return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection",
                       "round", "game_number", "bet_option")
 
 
-def issue_pick_round_v1(spark: SparkSession, data_dir: str, seed: str = "42",
-                        as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def issue_pick_round_v1(spark: SparkSession, data_dir: str, seed: str = "42", as_of: _dt.datetime = AS_OF,
+                        out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
     """A bulk round under the original quota, which every issued pick uses up for good."""
-    new = issue_round(spark, data_dir, "v1", seed, as_of, out_dir or run_dir(spark, "issue_pick_round_v1"))
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    new = issuing.issue_round(t, "v1", seed, as_of, out_dir or run_dir(spark, "issue_pick_round_v1"))
     return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number",
                       "league", "sport_type", "bet_option", "selection", "pick_result")
 
 
+def pick_cycles(spark: SparkSession, data_dir: str, start: _dt.datetime = AS_OF, cycles: int = 4,
+                seed: str = "42", desk_dir: str | None = None) -> DataFrame:
+    """Run the desk every 20 minutes from `start`: settle, refresh the analysis, issue a round.
+
+    Returns the picks issued in any cycle as the last one left them. A desk
+    folder that already holds some cycles goes on after them, so a stopped run
+    continues where it ended.
+    """
+    desk = PickDesk(spark, data_dir, desk_dir or run_dir(spark, "pick_cycles"))
+    done = desk.versions().filter(F.col("job") == "cycle").count()
+    for n in range(done + 1, cycles + 1):
+        desk.run_cycle(f"{seed}|{n}", start + (n - 1) * CYCLE_EVERY)
+    ran = desk.versions().filter(F.col("job") == "cycle").orderBy("version").collect()
+    issued = [spark.read.parquet(v.issued).select(F.lit(n).alias("cycle"), "pick_id") for n, v in enumerate(ran, 1)]
+    return reduce(DataFrame.union, issued).join(desk.picks(), "pick_id").select(
+        "cycle", "pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number", "league",
+        "sport_type", "bet_option", "selection", "pick_result", "create_dt", "game_date")
+
+
 def backfill_pick_game_date(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "backfill_pick_game_date")
@@ -306,6 +256,11 @@ def backfill_pick_game_date(spark: SparkSession, data_dir: str,
     return stored.select("pick_id", "game_date", "update_dt")
 
 
+def backtest_pick_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the pick rule would have made money, per month and league."""
+    return backtest.backtest_pick_rule(Tables(spark, data_dir).market_results)
+
+
 def user_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_pick_performance(Tables(spark, data_dir).picks)
 

@@ -28,13 +28,20 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 class Tables:
-    """Lazy access to every table of one data folder: `Tables(spark, d).markets`."""
+    """Lazy access to every table of one data folder: `Tables(spark, d).markets`.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    `paths` places single tables elsewhere, such as picks that a job stored;
+    None leaves a table in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, **paths: str | None):
         self.spark = spark
         self.base_dir = base_dir
+        self.paths = {name: path for name, path in paths.items() if path is not None}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
+        if name in self.paths:
+            return self.spark.read.schema(TABLES[name]).parquet(self.paths[name])
         return read_table(self.spark, self.base_dir, name)
