@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.operators import (backtest, forecast, history, names, odds, picks, reports, settlement,
-                                strength)
+from oddsmith.operators import (backtest, forecast, history, names, odds, picks, ratings, reports,
+                                settlement, strength)
 from oddsmith.plans import issuing, sinks, stores
 from oddsmith.plans.desk import PickDesk
 from oddsmith.session import run_dir, shared_dir
@@ -412,6 +412,12 @@ def team_strength_refresh(spark: SparkSession, data_dir: str, day: _dt.date = TO
     return stores.store_team_strength(rows, f"{out}/team_strength", day)
 
 
+def fit_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fitted strength per team, to hold against the six-factor strength."""
+    t = Tables(spark, data_dir)
+    return ratings.fit_team_ratings(t.games, t.teams)
+
+
 # ---------------------------------------------------------------- forecast
 
 def todays_slate(spark: SparkSession, data_dir: str) -> DataFrame:
