@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.functions.columns import ratio
+from oddsmith.functions.columns import ci_key, date_literal, ratio, strip_spaces
+from oddsmith.functions.rules import ANALYSIS_RULES, FORECAST_RULES, MIDDLE_1, MIDDLE_5, RuleSet
+from oddsmith.operators.forecast import win_percentage
 from oddsmith.operators.odds import BUCKET_KEY, outcome_hits
 from oddsmith.schemas import RATE
 
 
-def rates_before_each_day(results: DataFrame) -> DataFrame:
+def rates_before_each_day(results: DataFrame, rules: RuleSet = ANALYSIS_RULES,
+                          bucket: list[str] = BUCKET_KEY) -> DataFrame:
     """Hit rate of every price bucket from the rows of days before `day`.
 
     The history is summed per bucket and day first, so the running totals see
@@ -19,10 +24,10 @@ def rates_before_each_day(results: DataFrame) -> DataFrame:
     rows are left out; a bucket's first day has no rate.
     """
     dated = results.filter(F.col("game_date").isNotNull()).withColumn("day", F.to_date("game_date"))
-    daily = (outcome_hits(dated, keep=["sport_type", "bet_option", "league", "day"])
-             .groupBy(*BUCKET_KEY, "day").agg(F.count(F.lit(1)).alias("_games"), F.count_if("rate_hit").alias("_hits")))
-    before = Window.partitionBy(*BUCKET_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select(*BUCKET_KEY, "day",
+    daily = (outcome_hits(dated, rules, keep=["sport_type", "bet_option", "league", "day"])
+             .groupBy(*bucket, "day").agg(F.count(F.lit(1)).alias("_games"), F.count_if("rate_hit").alias("_hits")))
+    before = Window.partitionBy(*bucket).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select(*bucket, "day",
                         ratio(F.sum("_hits").over(before), F.sum("_games").over(before), 2).cast(RATE).alias("rate"))
 
 
@@ -65,3 +70,46 @@ def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config
                 ratio("hits", F.col("hits") + F.col("misses"), 4).cast("decimal(6,4)").alias("hit_rate"),
                 (F.col("_won") - F.col("misses")).cast("decimal(14,2)").alias("profit"))
     )
+
+
+#: Results that settle a forecast.
+SCORED_RESULTS = ("승", "무", "패", "언더", "오버", *MIDDLE_1, *MIDDLE_5)
+
+
+def past_slates(results: DataFrame, teams: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF.date()) -> DataFrame:
+    """Distinct past markets that the forecast of their own day would have covered, with the home team."""
+    slate = (results.filter((F.col("sport_type") == config.FORECAST_SPORT) & (F.col("league") == config.FORECAST_LEAGUE)
+                            & ~F.col("bet_option").isin(list(config.FORECAST_EXCLUDED_OPTIONS)) & (F.col("odds_win") > 0)
+                            & (F.to_date("game_date") < date_literal(as_of)))
+             .distinct().withColumn("day", F.to_date("game_date")))
+    named = teams.select("team_code", ci_key(strip_spaces("team_name")).alias("_team"))
+    return slate.withColumn("_team", ci_key(strip_spaces("home_team"))).join(named, "_team").drop("_team")
+
+
+def past_forecasts(slates: DataFrame, results: DataFrame, strength: DataFrame) -> DataFrame:
+    """`slates` with the win percentage forecast on their day, and the same without team strength.
+
+    `strength` holds each team's multiplier by day, as `strength_by_day` gives it.
+    """
+    history = results.filter(F.col("sport_type") == config.FORECAST_SPORT)
+    out = slates.join(strength, ["day", "team_code"])
+    for scope, bucket in (("league", BUCKET_KEY), ("all", [c for c in BUCKET_KEY if c != "league"])):
+        rates = (rates_before_each_day(history, FORECAST_RULES, bucket).filter(F.col("side") == "win").drop("side")
+                 .withColumnsRenamed({"odds": "odds_win", "rate": f"win_{scope}_rate"}))
+        out = out.join(rates, [c for c in rates.columns if c != f"win_{scope}_rate"], "left")
+    plain = F.when(F.col("multiplier").isNotNull(), win_percentage(F.lit(1).cast("decimal(8,3)")))
+    return out.withColumns({"win_pct": win_percentage(F.col("multiplier")), "plain_pct": plain})
+
+
+def forecast_backtest(forecasts: DataFrame) -> DataFrame:
+    """Per option: mean squared error of the forecasts with and without team strength (lower is better)."""
+    result = F.rtrim("game_result")
+    won = result.isin(config.SELECT_WIN, "언더").cast("int")
+
+    def brier(c: str):
+        return F.avg(F.pow(F.col(c).cast("double") / 100 - F.col("won"), 2))
+
+    return (forecasts.filter(F.col("win_pct").isNotNull() & result.isin(list(SCORED_RESULTS))).withColumn("won", won)
+            .groupBy("bet_option")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.sum("won").alias("wins"),
+                 brier("win_pct").alias("brier"), brier("plain_pct").alias("plain_brier")))

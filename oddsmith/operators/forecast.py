@@ -61,15 +61,20 @@ def slate_hit_rates(slate: DataFrame, results: DataFrame,
     return lookup_hit_stats(distinct, lookup, key).select(*SLATE_COLUMNS, *RATE_COLUMNS)
 
 
-def _pct(side: str) -> Column:
+def _pct(side: str, multiplier: Column) -> Column:
     blended = (F.col(f"{side}_league_rate") + F.col(f"{side}_all_rate")) / F.lit(2)
-    return F.round(blended * F.col("multiplier") * F.lit(100), 1).cast(PCT)
+    return F.round(blended * multiplier * F.lit(100), 1).cast(PCT)
+
+
+def win_percentage(multiplier: Column) -> Column:
+    """Chance of a win from the blended win rates and a home multiplier."""
+    return _pct("win", multiplier)
 
 
 def adjusted_probabilities(rates: DataFrame, strength: DataFrame) -> DataFrame:
     """Win, draw and lose percentages from blended rates and the home multiplier."""
     joined = rates.join(strength.select("team_code", "multiplier"), "team_code")
-    p_win, p_lose = _pct("win"), _pct("lose")
+    p_win, p_lose = _pct("win", F.col("multiplier")), _pct("lose", F.col("multiplier"))
     option = F.col("bet_option")
     hundred = F.lit(100)
     draw = F.when(option.isin(list(_MARGIN_OPTIONS)),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from oddsmith import config
 from oddsmith.functions.columns import (cap, date_literal, decimal_ratio, first_token,
-                                        parse_day, ratio, yyyymmdd)
+                                        parse_day, ratio, yyyymmdd, yyyymmdd_to_date)
 
 FACTORS = ("recent_form", "batting", "era", "head_to_head", "runs_scored", "runs_allowed")
 FACTOR_TYPE = "decimal(12,3)"
@@ -155,8 +155,8 @@ def season_games(games: DataFrame, start: _dt.date = config.SEASON_START,
 
 
 def _team_perspective(games: DataFrame) -> DataFrame:
-    """Two rows per game: (team, opponent, at_home, won)."""
-    return games.select(F.inline(F.array(
+    """Two rows per game: (game_date, team, opponent, at_home, won)."""
+    return games.select("game_date", F.inline(F.array(
         F.struct(F.col("home_team_code").alias("team_code"), F.col("away_team_code").alias("opponent_code"),
                  F.lit(True).alias("at_home"), (F.col("winner") == "HOME").alias("won")),
         F.struct(F.col("away_team_code").alias("team_code"), F.col("home_team_code").alias("opponent_code"),
@@ -203,12 +203,12 @@ def home_away_record(games: DataFrame, teams: DataFrame,
 
 
 def _season_score_rows(scores: DataFrame, season_start: _dt.date) -> DataFrame:
-    """Two rows per season score row: (short_name, at_home, runs_for, runs_against)."""
+    """Two rows per season score row: (gdate, short_name, at_home, runs_for, runs_against)."""
     allstar = list(config.ALL_STAR_SIDES)
     keep = (F.col("gdate") >= yyyymmdd(season_start)) \
         & ~F.coalesce(F.col("h_name").isin(allstar), F.lit(False)) \
         & ~F.coalesce(F.col("a_name").isin(allstar), F.lit(False))
-    return scores.filter(keep).select(F.inline(F.array(
+    return scores.filter(keep).select("gdate", F.inline(F.array(
         F.struct(F.col("h_name").alias("short_name"), F.lit(True).alias("at_home"),
                  F.col("h_score").alias("runs_for"), F.col("a_score").alias("runs_against")),
         F.struct(F.col("a_name").alias("short_name"), F.lit(False).alias("at_home"),
@@ -333,9 +333,84 @@ def team_strength(factors: DataFrame) -> DataFrame:
     before adding 1, so a total of 299.85 gives 0.999.
     """
     agg = factors.groupBy("team_code").agg(F.sum("score").cast("decimal(12,3)").alias("total"))
-    mult = (F.round(F.try_divide(F.col("total") - F.lit(300), F.lit(300).cast("decimal(3,0)")), 3)
+    return agg.withColumn("multiplier", multiplier(F.col("total")))
+
+
+def multiplier(total: Column) -> Column:
+    """The forecast multiplier of a strength total."""
+    return (F.round(F.try_divide(total - F.lit(300), F.lit(300).cast("decimal(3,0)")), 3)
             + F.lit(1)).cast("decimal(8,3)")
-    return agg.withColumn("multiplier", mult)
+
+
+def strength_by_day(days: DataFrame, games: DataFrame, snapshots: DataFrame, links: DataFrame,
+                    pitching: DataFrame, scores: DataFrame, teams: DataFrame) -> DataFrame:
+    """(day, team_code, multiplier): `team_strength` as it was on each row of `days`.
+
+    A day knows rows dated before it and its own fixtures, not who won them.
+    All days are computed at once: events are summed per team and day, and
+    windows over a team's days give what was known. A team without any score
+    has a NULL multiplier.
+    """
+    dated = games.withColumn("day", parse_day("game_date")).filter(F.col("day").isNotNull())
+    latest_last = Window.partitionBy("home_team_code").orderBy("day", F.desc("away_team_code"), F.desc("winner"))
+    won = F.coalesce((F.col("winner") == "HOME").cast("int"), F.lit(0))
+    home = (dated.withColumns({"_n": F.row_number().over(latest_last),
+                               "_won": F.collect_list(won).over(latest_last.rowsBetween(1 - config.FORM_WINDOW, 0))})
+            .groupBy(F.col("home_team_code").alias("team_code"), "day")
+            .agg(F.count(F.lit(1)).alias("hosted"), F.max_by("_won", "_n").alias("form")))
+    latest = snapshots.groupBy("gdate", "a_code", "h_code").agg(F.max("id").alias("id"))
+    lines = (pitching_lines(latest, links, pitching)
+             .join(latest.select(F.col("id").alias("snapshot_id"), yyyymmdd_to_date("gdate").alias("day")), "snapshot_id"))
+    thrown = lines.groupBy("team_code", "day").agg(F.sum("er").alias("er"), F.sum("inn").alias("inn"))
+    faced = lines.groupBy(F.col("opponent_code").alias("team_code"), "day").agg(F.sum("hit").alias("hit"), F.sum("ab").alias("ab"))
+    runs = (_season_score_rows(scores, config.SEASON_START)
+            .groupBy("short_name", yyyymmdd_to_date("gdate").alias("day"))
+            .agg(F.sum("runs_for").alias("scored"), F.sum("runs_against").alias("allowed"), F.count(F.lit(1)).alias("played"))
+            .join(teams.select("team_code", first_token("team_name").alias("short_name")), "short_name").drop("short_name"))
+    events = days.select("day", "team_code").distinct().withColumn("asked", F.lit(True))
+    for part in (home, thrown, faced, runs, _meeting_scores(dated, teams)):
+        events = events.unionByName(part.filter(F.col("day").isNotNull()), allowMissingColumns=True)
+    sums = ("hosted", "er", "inn", "hit", "ab", "scored", "allowed", "played", "met_score")
+    by_day = events.groupBy("team_code", "day").agg(
+        F.max("asked").alias("asked"), F.max("form").alias("form"), *[F.sum(c).alias(c) for c in sums])
+    in_order = Window.partitionBy("team_code").orderBy(F.unix_date("day"))
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    recent = in_order.rangeBetween(-config.SNAPSHOT_DAYS, -1)
+    # Today's fixtures are the latest of the form window and count as not won.
+    earlier = F.greatest(F.lit(0), config.FORM_WINDOW - F.coalesce("hosted", F.lit(0))).cast("int")
+    form = F.coalesce(F.last("form", ignorenulls=True).over(before), F.array().cast("array<int>"))
+    kept = F.slice(form, F.greatest(F.lit(1), F.size(form) - earlier + 1), earlier)
+    wins = F.aggregate(kept, F.lit(0), lambda total, x: total + x)
+    known = F.col("hosted").isNotNull() | (F.size(form) > 0)
+
+    def per_game(c: str) -> Column:
+        mean = ratio(F.sum(c).over(before), F.sum("played").over(before), 1).cast("decimal(6,1)")
+        return cap(mean, F.lit(10).cast("decimal(6,1)")) * 10
+
+    scored = by_day.select(
+        "team_code", "day", "asked",
+        F.array(*[c.cast(FACTOR_TYPE) for c in (
+            F.when(known, wins * 10),
+            _batting_score(_batting_avg(F.sum("hit").over(recent), F.sum("ab").over(recent))),
+            _era_score(_era(F.sum("er").over(recent), F.sum("inn").over(recent))),
+            F.col("met_score"), per_game("scored"), -per_game("allowed"))]).alias("scores"))
+    present = F.array_compact("scores")
+    total = F.aggregate(present, F.lit(0).cast("decimal(12,3)"), lambda s, x: (s + x).cast("decimal(12,3)"))
+    return scored.filter("asked").select("day", "team_code", F.when(F.size(present) > 0, multiplier(total)).alias("multiplier"))
+
+
+def _meeting_scores(dated: DataFrame, teams: DataFrame) -> DataFrame:
+    """(team_code, day, met_score): the head-to-head scores of the fixtures a team hosts that day, summed."""
+    before = Window.partitionBy("team_code", "opponent_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = teams.select(F.col("team_code").alias("opponent_code"))
+    met = (_team_perspective(season_games(dated)).withColumn("day", parse_day("game_date"))
+           .join(known, "opponent_code", "left_semi")
+           .groupBy("team_code", "opponent_code", "day")
+           .agg(F.count(F.lit(1)).alias("_n"), F.count_if("won").alias("_w"), F.count_if("at_home").alias("_hosted"))
+           .withColumns({"_wins": F.coalesce(F.sum("_w").over(before), F.lit(0)),
+                         "_met": F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.col("_n")}))
+    score = (ratio("_wins", "_met", 3) * 100).cast("decimal(8,1)") * F.col("_hosted")
+    return met.filter(F.col("_hosted") > 0).groupBy("team_code", "day").agg(F.sum(score).alias("met_score"))
 
 
 def team_strength_wide(factors: DataFrame, teams: DataFrame) -> DataFrame:

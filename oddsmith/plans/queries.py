@@ -452,6 +452,14 @@ def match_forecast_refresh(spark: SparkSession, data_dir: str, as_of: _dt.dateti
     return stores.store_forecast(new, f"{out}/match_forecast", day, f"{out}/_staging")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: _dt.date = TODAY) -> DataFrame:
+    """How well past days' forecasts did, with and without team strength."""
+    t = Tables(spark, data_dir)
+    slates = backtest.past_slates(t.market_results, t.teams, as_of)
+    strong = strength.strength_by_day(slates, t.games, t.game_snapshots, t.boxscore_links, t.pitching, t.scores, t.teams)
+    return backtest.forecast_backtest(backtest.past_forecasts(slates, t.market_results, strong))
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_market_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
