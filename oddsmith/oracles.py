@@ -31,7 +31,3 @@ def oracle_sql(name: str) -> str:
     def expand(m: re.Match) -> str:
         return "(\n" + oracle_sql(m.group(1)).rstrip().rstrip(";") + "\n)"
     return _INCLUDE.sub(expand, _raw(name))
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in _ROOT.rglob("*.sql"))
