@@ -29,7 +29,8 @@ def test_replay_equals_the_forecast_of_each_day(spark, odd_dir):
     strong = strength.strength_by_day(slates, t.games, t.game_snapshots, t.boxscore_links, t.pitching, t.scores, t.teams)
     replay = backtest.past_forecasts(slates, t.market_results, strong).cache()
     columns = ["team_code", "game_number", "bet_option", "home_team", "away_team", "odds_win", "win_pct"]
-    for day in (_dt.date(2025, 3, 11), _dt.date(2025, 8, 7), _dt.date(2026, 4, 17)):
+    # On the first of these days, no price had been seen before.
+    for day, forecast_made in ((_dt.date(2025, 3, 11), False), (_dt.date(2025, 8, 7), True), (_dt.date(2026, 4, 17), True)):
         got = {tuple(r) for r in replay.filter((F.col("day") == F.lit(day)) & F.col("win_pct").isNotNull()).select(*columns).collect()}
         expected = {tuple(r) for r in _forecast_of(t, slates, day).filter("win_pct IS NOT NULL").select(*columns).collect()}
-        assert got == expected and got
+        assert got == expected and bool(got) == forecast_made
