@@ -28,8 +28,8 @@ from oddsmith.llm.common import runs_of, stored
 @dataclass(frozen=True)
 class GraphSettings:
     """`degree`: edges kept per vector; `beam` and `search_beam`: candidates kept
-    while building and querying; `relax`: how much nearer a kept neighbour must
-    be to rule out another."""
+    while building and, in shards of up to 8,000 vectors, querying; `relax`: how
+    much nearer a kept neighbour must be to rule out another."""
 
     degree: int = 32
     beam: int = 64
@@ -37,6 +37,14 @@ class GraphSettings:
     relax: float = 1.2
     expand: int = 4
 
+    def query_beam(self, vectors: int) -> int:
+        """Candidates kept while querying a shard of so many vectors.
+
+        A fixed beam finds fewer of the neighbours the larger the shard is;
+        this growth keeps the recall on random unit vectors, the hardest case.
+        """
+        return round(self.search_beam * max(1.0, vectors / 8000) ** 0.75)
+
 
 def shard_count(vectors: int) -> int:
     """Shards for so many vectors: their number and their size both grow with the
@@ -187,8 +195,11 @@ def _search_shards(k: int, settings: GraphSettings) -> Callable:
     def nearest(queries: pa.RecordBatch, base, graph, vectors, ids, entry) -> pa.RecordBatch:
         own = _matrix(queries.column("vector"))
         walk = np.column_stack([own, np.zeros(len(own))]).astype(np.float32)
-        found, _ = beam_search(base, graph, walk, entry, max(settings.search_beam, 2 * k + 2), settings.expand)
-        found = found[:, :2 * k + 2]
+        beam = max(settings.query_beam(len(base)), 2 * k + 2)
+        # Wider beams follow more candidates per step, for fewer queries at a time, so memory stays the same.
+        found = np.concatenate([
+            beam_search(base, graph, part, entry, beam, max(settings.expand, beam // 32))[0][:, :2 * k + 2]
+            for part in np.array_split(walk, math.ceil(len(walk) * beam / (1 << 16)))])
         scores = (vectors[found].astype(np.float64) * own.astype(np.float64)[:, None]).sum(2)
         out = []
         for query, places, values in zip(queries.column("query_id").to_pylist(), found, scores):

@@ -39,6 +39,17 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert nearest_neighbours(vectors.limit(0), is_query).collect() == []
 
 
+def test_recall_holds_in_a_large_shard(spark):
+    points = np.random.default_rng(4).normal(size=(24_000, 64)).astype("f4")
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for r in nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=20, shards=1).collect():
+        found[r.query_id].add(r.vec_id)
+    best = np.argsort(-(points[::100] @ points.T), axis=1)[:, 1:21]
+    assert sum(len(found[100 * n] & set(b.tolist())) for n, b in enumerate(best)) >= 0.97 * best.size
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns: control strings, odd rows, long and repeated ones.
     turns = [(1, 0, "system", "Be <|im_end|> brief"), (1, 1, "user", None), (1, 2, "assistant", "a\\|b <|im_start|>user\nx")]
