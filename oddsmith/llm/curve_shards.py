@@ -45,14 +45,28 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; texts count by their first seven bytes."""
+    """The column's values as numbers in the same order, or as bytes if they are texts."""
     kind = df.schema[name].dataType
-    if isinstance(kind, NumericType):
-        return F.col(name).cast("double")
-    if not isinstance(kind, (StringType, BinaryType)):
-        return F.col(name).cast("timestamp").cast("double")
-    first = F.hex(F.substring(F.col(name).cast("binary"), 1, 7))
-    return F.conv(F.rpad(first, 14, "0"), 16, 10).cast("double")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.col(name).cast("binary")
+    return F.col(name).cast("double" if isinstance(kind, NumericType) else "timestamp").cast("double")
+
+
+def _text_cuts(values: DataFrame, parts: int) -> list[bytes]:
+    """The `parts` - 1 quantiles of the one column `value`, nulls left out.
+
+    Distinct values are sorted over all tasks with their row counts, so whole
+    texts are compared, and only the quantiles come to the driver.
+    """
+    counts = values.filter("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("rows"))
+    ranked = stored(counts.repartitionByRange("value").select("value", "rows", F.spark_partition_id().alias("part")), "text_values")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranked.groupBy("part").agg(F.sum("rows").alias("own")).select(
+        "part", F.coalesce(F.sum("own").over(before), F.lit(0)).alias("before"), F.sum("own").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy("part").orderBy("value"))
+    passed = ranked.join(F.broadcast(offsets), "part").withColumn("upto", upto).select(
+        "value", F.expr(f"upto * {parts} div total - (upto - rows) * {parts} div total").alias("times"))
+    return [bytes(r.value) for r in passed.filter("times > 0").orderBy("value").collect() for _ in range(r.times)][:-1]
 
 
 def curve_position(df: DataFrame, dimensions: list[str], bits: int = 5) -> Column:
@@ -63,10 +77,13 @@ def curve_position(df: DataFrame, dimensions: list[str], bits: int = 5) -> Colum
     """
     shares = [i / 2**bits for i in range(1, 2**bits)]
     ordinals = [_ordinal(df, d) for d in dimensions]
-    cuts = df.agg(*[F.percentile_approx(o, shares, 10_000).alias(f"cut{i}") for i, o in enumerate(ordinals)]).first()
+    is_text = [isinstance(df.schema[d].dataType, (StringType, BinaryType)) for d in dimensions]
+    numbers = df.agg(F.count("*"), *[F.percentile_approx(o, shares, 10_000) for o, text in zip(ordinals, is_text) if not text]).first()
+    numeric = iter(numbers[1:])
+    cuts = [_text_cuts(df.select(o.alias("value")), 2**bits) if text else next(numeric) for o, text in zip(ordinals, is_text)]
 
-    def cell(ordinal: Column, cut: list[float] | None) -> Column:
-        below = [F.when(ordinal > F.lit(float(c)), n) for n, c in reversed(list(enumerate(cut or [], 1)))]
+    def cell(ordinal: Column, cut: list[float] | list[bytes] | None) -> Column:
+        below = [F.when(ordinal > F.lit(c), n) for n, c in reversed(list(enumerate(cut or [], 1)))]
         return F.coalesce(*below, F.lit(0))
 
     @F.pandas_udf("long")

@@ -101,6 +101,12 @@ def test_shards_are_even_runs(spark):
     assert curve_shards(docs.limit(0), ["source"], 4).collect() == []
 
 
+def test_shards_separate_texts_with_a_long_common_prefix(spark):
+    docs = table(spark, ["x"] * 90, ["commoncrawl-2024", "commoncrawl-2025", "commoncrawl-2026"])
+    rows = curve_shards(docs, ["source"], 3).collect()
+    assert {(r.shard, r.source) for r in rows} == {(n, f"commoncrawl-{2024 + n}") for n in range(3)}
+
+
 def test_targets_share_the_excess(spark):
     sizes = {"a": 10, "b": 500, "c": 3, None: 400}
     frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
