@@ -52,6 +52,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """What tells a document's row from others: `doc_id`, nulls last, and the digest of its text.
+
+    Being a struct, it equals itself where the id is null.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
+
+
 def unseen_texts(texts: DataFrame, seen: DataFrame | None) -> DataFrame:
     """One row (`digest`, `text`) for each content of `texts` whose digest isn't in `seen`.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import WordHashes, in_small_batches, stored, text_or_empty, values_of
+from oddsmith.llm.common import WordHashes, in_small_batches, row_key, stored, text_or_empty, values_of
 
 #: Items are looked for in blocks whose texts take at most so many bytes.
 ITEM_BLOCK_BYTES = 16 << 20
@@ -176,5 +176,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, with all columns, in which no benchmark item is found."""
-    found = stored(find_benchmark_items(docs, benchmark, **settings).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = stored(find_benchmark_items(keyed, benchmark, **settings).select(F.col("doc_id").alias("found_key")).distinct(),
+                   "contaminated")
+    return docs.join(found, row_key() == F.col("found_key"), "left_anti")

@@ -16,6 +16,7 @@ from oddsmith.llm.decontamination import drop_contaminated, find_benchmark_items
 from oddsmith.llm.secret_scan import RULES, scan_secrets, secret_finder
 from oddsmith.llm.token_counts import count_tokens, text_counter
 from oddsmith.llm.toxicity import FtrlSettings, drop_toxic, score_toxicity, train_toxicity
+from pyspark.sql import functions as F
 
 from tests.llm.documents import table, words
 
@@ -172,3 +173,11 @@ def test_benchmark_items_equal_every_window(spark):
         assert {(r.doc_id, r.item_id): pytest.approx(r.similarity) for r in found} == expected
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert find_benchmark_items(docs, benchmark.limit(0)).collect() == []
+
+
+def test_contaminated_rows_go_without_an_id_too(spark):
+    item, clean = words(1, 20), words(2, 50)
+    docs = table(spark, [item, clean, item, clean]).withColumn("doc_id", F.expr("IF(doc_id < 2, NULL, 7)"))
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, clean), (7, clean)]
+    assert kept.columns == docs.columns
