@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import in_small_batches, stored, text_or_empty, values_of
+from oddsmith.llm.common import in_small_batches, row_key, stored, text_or_empty, values_of
 from oddsmith.llm.components import component_labels
 
 #: Fingerprints with one index key that a task compares with each other;
@@ -228,15 +228,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of `docs`, with all columns, that remain if each group keeps its least `doc_id`.
+    """The rows of `docs`, with all columns, that remain if each group of near-copies keeps one.
 
-    Rows that repeat a `doc_id` are one document and leave one row. Rows
-    without an id are all kept.
+    That is the row with the least `doc_id`, or one without an id if no row of
+    the group has one. Rows that share an id but not their text are documents
+    of their own.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    gone = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near_duplicates")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    repeated = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.filter("doc_id IS NULL"))
+    repeated = docs.groupBy(row_key().alias("key")).count().filter("count > 1")
+    if not repeated.isEmpty():
+        rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+        docs = stored(rows.dropDuplicates(["key"]).select("row.*"), "distinct_documents")
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_distance)
+    gone = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("gone_key")), "near_duplicates")
+    return docs.join(gone, row_key() == F.col("gone_key"), "left_anti")

@@ -74,6 +74,13 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_near_copies_go_by_row(spark):
+    first, other, third = (words(n, 60) for n in range(3))
+    docs = table(spark, [first, first, other, third, third]).withColumn("doc_id", F.expr("element_at(array(1, 2, 2, NULL, NULL), int(doc_id) + 1)"))
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, first), (2, other), (0, third)])
+
+
 def test_secrets_by_content_and_ledger(spark, scratch_dir):
     # These credentials are made up for the test.
     texts = ["password = abcdefgh12", None, "", "token: short", "é API_KEY='" + "0123456789abcdef" * 2 + "'",
