@@ -84,8 +84,15 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, similarity: float, radius: int):
         self.hashes, self.shingle_words, self.similarity = WordHashes(), shingle_words, similarity
-        found = [(i, shingle_hashes(self.hashes.of(t), shingle_words)) for i, t in items]
-        found = [(i, s) for i, s in found if len(s)]
+        #: Items too short for a shingle, by their number of words and the hash of all of them.
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        found = []
+        for i, text in items:
+            words = self.hashes.of(text)
+            if len(words) >= shingle_words:
+                found.append((i, shingle_hashes(words, shingle_words)))
+            elif len(words):
+                self.short[len(words)][int(shingle_hashes(words, len(words))[0])].append(i)
         self.ids = [i for i, _ in found]
         self.weights = [Counter(s.tolist()) for _, s in found]
         self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(s for _, s in found)]))
@@ -107,7 +114,8 @@ class BenchmarkIndex:
         The similarity is that of the shingles weighted by how often they
         occur. The best window of an item counts, the first of equals.
         """
-        doc = shingle_hashes(self.hashes.of(text), self.shingle_words)
+        words = self.hashes.of(text)
+        doc = shingle_hashes(words, self.shingle_words)
         hits = np.flatnonzero(self.marks[(doc >> np.uint64(42)).astype(np.int64)])
         places: dict[int, list[int]] = defaultdict(list)
         for place in hits.tolist():
@@ -132,7 +140,16 @@ class BenchmarkIndex:
                         if alike >= self.similarity and alike > best.get(item, (0.0,))[0]:
                             best[item] = (alike, start, size)
         return [(self.ids[n], start, size + self.shingle_words - 1, alike)
-                for n, (alike, start, size) in sorted(best.items())]
+                for n, (alike, start, size) in sorted(best.items())] + self._short_items(words)
+
+    def _short_items(self, words: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """The items without a shingle that occur word for word, at their first place."""
+        found = []
+        for size, items in self.short.items():
+            runs, places = np.unique(shingle_hashes(words, size), return_index=True)
+            same = np.isin(runs, np.fromiter(items, np.uint64, len(items)))
+            found += [(i, place, size, 1.0) for run, place in zip(runs[same].tolist(), places[same].tolist()) for i in items[run]]
+        return found
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
@@ -140,9 +157,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     """`doc_id`, `item_id`, `first_word`, `words` and `similarity` of each item found in a document.
 
     Whole documents are searched. Words are lower-cased and separated by white
-    space and ASCII punctuation. Items with fewer than `shingle_words` words,
-    empty or null have no shingle and are never found; equal items are each
-    reported, as are repeated documents. The benchmark is read in blocks of
+    space and ASCII punctuation. An item with fewer than `shingle_words` words
+    is one shingle and found where all of them follow each other; items without
+    words are never found. Equal items are each reported, as are repeated
+    documents. The benchmark is read in blocks of
     about `block_bytes`, each in one pass over the documents, so it may have
     any size. A fingerprint of a window as similar as `similarity` lies about
     ten bits from the item's; `radius` is twice that.

@@ -182,6 +182,13 @@ def test_benchmark_items_equal_every_window(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Quick answer?"), (2, "yes"), (3, "?!"), (4, "a b c d")], "item_id long, text string")
+    docs = table(spark, ["the quick, answer", "answer quick", "yes and yes", "x a b c d e f", "", None])
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, 2, 1.0), (2, 2, 0, 1, 1.0), (3, 4, 1, 4, 1.0)]
+
+
 def test_contaminated_rows_go_without_an_id_too(spark):
     item, clean = words(1, 20), words(2, 50)
     docs = table(spark, [item, clean, item, clean]).withColumn("doc_id", F.expr("IF(doc_id < 2, NULL, 7)"))
