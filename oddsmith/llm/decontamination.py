@@ -153,7 +153,7 @@ class BenchmarkIndex:
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
-                         radius: int = 20, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
+                         radius: int = 23, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
     """`doc_id`, `item_id`, `first_word`, `words` and `similarity` of each item found in a document.
 
     Whole documents are searched. Words are lower-cased and separated by white
@@ -163,7 +163,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     documents. The benchmark is read in blocks of
     about `block_bytes`, each in one pass over the documents, so it may have
     any size. A fingerprint of a window as similar as `similarity` lies about
-    ten bits from the item's; `radius` is twice that.
+    ten bits from the item's, and very rarely more than `radius`.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_or_empty().alias("text"))

@@ -189,6 +189,13 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 1, 2, 1.0), (2, 2, 0, 1, 1.0), (3, 4, 1, 4, 1.0)]
 
 
+def test_window_at_the_similarity_is_found_over_twenty_bits_away(spark):
+    parts = words(10432, 24).split()
+    benchmark = spark.createDataFrame([(1, " ".join(parts[:22]))], "item_id long, text string")
+    docs = table(spark, [" ".join(parts[:20] + parts[22:])])
+    assert [r.similarity for r in find_benchmark_items(docs, benchmark).collect()] == [0.8]
+
+
 def test_contaminated_rows_go_without_an_id_too(spark):
     item, clean = words(1, 20), words(2, 50)
     docs = table(spark, [item, clean, item, clean]).withColumn("doc_id", F.expr("IF(doc_id < 2, NULL, 7)"))
