@@ -2,7 +2,8 @@
 
 Prefix sums of turn tokens choose spans of whole turns. Each window starts with
 the conversation's system turn, repeats the last turns of the window before as
-far as they fit, and goes on with new turns. The loss mask covers the text of
+far as they fit, and goes on with new turns. A system turn that comes later is
+the first new turn of a window, and the windows after that start with it. The loss mask covers the text of
 new assistant turns only, so every target counts once however often it appears.
 
 A turn is written as `<|im_start|>role`, a line break, its text, `<|im_end|>`
@@ -61,8 +62,9 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     rows = rows.withColumn("number", F.row_number().over(in_order))
-    rows = rows.withColumn("is_head", (F.col("number") == 1) & (F.lower("role") == "system"))
-    head = F.first(F.when(F.col("is_head"), F.struct("role", "text", "tokens"))).over(so_far)
+    is_system = F.lower("role") == "system"
+    rows = rows.withColumn("is_head", is_system & (F.count_if(is_system).over(so_far) == 1))
+    head = F.first(F.when(F.col("is_head"), F.struct("role", "text", "tokens")), ignorenulls=True).over(so_far)
     rows = rows.withColumn("head", head)
     # New turns start within half of the room, so that the last of them still fits.
     room = F.greatest(F.lit(budget.tokens) - F.coalesce("head.tokens", F.lit(0)), F.lit(budget.tokens // 4))
@@ -73,20 +75,22 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
             .withColumn("long", F.col("tokens") * 2 > F.col("room")))
     before = lambda name: F.lag(name).over(in_order)
     opens = ((F.col("stride") != before("stride")) | F.col("long") | before("long")) & ~before("is_head")
+    opens = opens | (F.col("is_head") & (F.col("number") > 1))
     rows = rows.withColumn("window", F.sum(F.coalesce(opens, F.lit(False)).cast("int")).over(so_far))
 
     turn = F.struct("number", "role", "text", "tokens", "from")
     windows = rows.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.when(~F.col("is_head"), turn))).alias("new"),
-        F.any_value("head").alias("head"), F.any_value("room").alias("room"))
+        F.any_value("head").alias("head"), F.any_value("room").alias("room"),
+        F.bool_or("is_head").alias("has_head"), F.min("from").alias("begin"))
     windows = windows.withColumn("last", F.lag("new").over(Window.partitionBy("conv_id").orderBy("window")))
     windows = windows.withColumn("own", F.expr("aggregate(new, 0L, (n, t) -> n + t.tokens)")).withColumn(
         "spare", F.least(F.lit(budget.history), F.col("room") - F.col("own")))
     windows = windows.withColumn("history", F.expr(
-        "coalesce(filter(last, t -> new[0].from - t.from <= spare), array())"))
+        "coalesce(filter(last, t -> begin - t.from <= spare), array())"))
     fixed = F.when(F.col("head").isNotNull(), F.array("head")).otherwise(F.expr("slice(array(head), 1, 0)"))
     windows = windows.withColumn("fixed", fixed).withColumn("repeated", F.size("history") + F.when(
-        F.col("window") > 0, F.size("fixed")).otherwise(0))
+        ~F.col("has_head"), F.size("fixed")).otherwise(0))
 
     def pieces(name: str, is_new: bool) -> Column:
         def piece(t: Column) -> Column:
@@ -97,7 +101,9 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
                             F.length(body).alias("chars"), target.alias("target"))
         return F.transform(name, piece)
 
-    windows = windows.withColumn("pieces", F.concat(pieces("fixed", False), pieces("history", False), pieces("new", True)))
+    fixed, history = pieces("fixed", False), pieces("history", False)
+    earlier = F.when(F.col("has_head"), F.concat(history, fixed)).otherwise(F.concat(fixed, history))
+    windows = windows.withColumn("pieces", F.concat(earlier, pieces("new", True)))
     spans = F.expr("""filter(transform(pieces, (p, i) -> named_struct(
         'start', p.skip + aggregate(slice(pieces, 1, i), 0, (n, q) -> n + length(q.piece)), 'chars', p.chars, 'target', p.target)),
         s -> s.target)""")

@@ -80,6 +80,22 @@ def test_chat_windows_read_back(spark):
     assert format_windows(frame.limit(0)).collect() == []
 
 
+def test_late_system_turn_leads_all_later_windows(spark):
+    # Made-up turns: a null turn before the system turn, one in the middle, one at the end.
+    chat = lambda conv, at, first: [(conv, n, "system" if n == at else "user", words(n, 9)) for n in range(12)] + first
+    turns = chat(1, 0, [(1, None, "user", "hello")]) + chat(2, 5, []) + chat(3, 11, [])
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = format_windows(frame, WindowBudget(tokens=60, history=20)).select(
+        "*", read_turns(F.col("formatted")).alias("turns")).orderBy("conv_id", "window").collect()
+    for conv, at in ((1, 0), (2, 5), (3, 11)):
+        head, seen, own = ("system", words(at, 9)), [], [r for r in windows if r.conv_id == conv]
+        for r in own:
+            assert r.n_tokens <= 60 and (head not in seen or tuple(r.turns[0]) == head)
+            seen += [tuple(t) for t in r.turns[r.repeated:]]
+        assert seen == [t[2:] for t in sorted(turns, key=lambda t: (t[1] is not None, t[1] or 0)) if t[0] == conv]
+        assert len(own) > 2
+
+
 @pytest.mark.parametrize("dims,bits", [(2, 4), (3, 3), (4, 2)])
 def test_curve_visits_every_cell_by_single_steps(dims, bits):
     cells = np.stack(np.meshgrid(*[np.arange(2**bits)] * dims, indexing="ij"), -1).reshape(-1, dims)
