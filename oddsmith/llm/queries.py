@@ -12,6 +12,7 @@ from oddsmith.llm.curve_shards import curve_shards
 from oddsmith.llm.decontamination import find_benchmark_items
 from oddsmith.llm.mixing import plan_mixture
 from oddsmith.llm.neighbours import nearest_neighbours
+from oddsmith.llm.packing import pack_pieces, token_pieces
 from oddsmith.llm.secret_scan import scan_secrets
 from oddsmith.llm.simhash import near_duplicates
 from oddsmith.llm.token_counts import count_tokens
@@ -76,12 +77,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", in_fold(2).alias("held_out"), "score", "predicted")
 
 
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds 512 tokens."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = _tokenizer(tokenizer_path)
     return count_tokens(_table(spark, data_dir, "documents"), path, run_dir(spark, "token_cache"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
     return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 1024, each document ended by id 2."""
+    pieces = token_pieces(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_path), end_id=2, capacity=1024)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
