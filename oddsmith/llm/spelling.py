@@ -137,12 +137,13 @@ def near_words(words: DataFrame) -> DataFrame:
              .groupBy("gram").count().orderBy("count", "gram").collect())
     rank = {row.gram: place for place, row in enumerate(grams)}
     keys = stored(_lookups(words, rank), "spelling_keys")
-    asked = keys.filter("pivot").select("key", "word", "n")
-    found = keys.filter("NOT pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = asked.join(found, "key").filter((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-    both = F.array(F.struct("word", "n", "near", "near_n"), F.struct(
-        F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
-    return pairs.select("word", "n", "near", "near_n").distinct().select(F.inline(both)).distinct()
+    word = F.struct("word", "n")
+    asked = keys.filter("pivot").select("key", word.alias("a"))
+    found = keys.filter("NOT pivot").select("key", word.alias("b"))
+    pairs = (asked.join(found, "key").filter((F.col("a.word") != F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    both = F.array(*[F.struct(f"{x}.*", F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")])
+    return pairs.select(F.inline(both))
 
 
 def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
