@@ -8,7 +8,8 @@ new assistant turns only, so every target counts once however often it appears.
 
 A turn is written as `<|im_start|>role`, a line break, its text, `<|im_end|>`
 and a line break. A backslash before `|` or another backslash keeps texts from
-looking like marks, and `unescape` takes it away again.
+looking like marks, and `unescape` takes it away again. A line break in a role is
+written as a backslash and an n.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
     exceed the budget. Other columns are ignored.
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
-    rows = turns.select("conv_id", "turn", F.regexp_replace(text("role"), r"\s+", " ").alias("role"), text("text").alias("text"))
+    rows = turns.select("conv_id", "turn", text("role").alias("role"), text("text").alias("text"))
     rows = rows.withColumn("tokens", (tokens(F.col("text")) + budget.marks).cast("long"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -94,7 +95,7 @@ def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), toke
 
     def pieces(name: str, is_new: bool) -> Column:
         def piece(t: Column) -> Column:
-            start = F.concat(F.lit(TURN_START), escape(t["role"]), F.lit("\n"))
+            start = F.concat(F.lit(TURN_START), F.replace(escape(t["role"]), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
             body = escape(t["text"])
             target = F.lit(is_new) & (F.lower(t["role"]) == "assistant")
             return F.struct(F.concat(start, body, F.lit(TURN_END + "\n")).alias("piece"), F.length(start).alias("skip"),
@@ -121,7 +122,9 @@ def read_turns(formatted: Column) -> Column:
     def turn(part: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
         body = F.substring(part, F.length(role) + 2, F.length(part) - F.length(role) - 2 - len(TURN_END))
-        return F.struct(unescape(role).alias("role"), unescape(body).alias("text"))
+        # An n after an odd number of backslashes stands for a line break.
+        whole_role = F.regexp_replace(role, r"(?<!\\)((?:\\\\)*)\\n", "$1\n")
+        return F.struct(unescape(whole_role).alias("role"), unescape(body).alias("text"))
 
     return F.transform(parts, turn)
 

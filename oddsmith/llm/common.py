@@ -60,6 +60,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
 
 
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all columns, whose `row_key` isn't in `gone` (`key`)."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(gone, "key", "left_anti").select("row.*")
+
+
 def unseen_texts(texts: DataFrame, seen: DataFrame | None) -> DataFrame:
     """One row (`digest`, `text`) for each content of `texts` whose digest isn't in `seen`.
 

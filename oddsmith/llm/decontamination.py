@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import WordHashes, in_small_batches, row_key, stored, text_or_empty, values_of
+from oddsmith.llm.common import WordHashes, in_small_batches, row_key, stored, text_or_empty, values_of, without_rows
 
 #: Items are looked for in blocks whose texts take at most so many bytes.
 ITEM_BLOCK_BYTES = 16 << 20
@@ -192,9 +192,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle_words: i
     return reduce(DataFrame.unionByName, results)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of `docs`, with all columns, in which no benchmark item is found."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 5, **settings) -> DataFrame:
+    """The rows of `docs`, with all columns, in which no benchmark item is found.
+
+    Items of fewer than `least_words` words remove nothing: an item such as a
+    single common word occurs in almost every document.
+    """
     keyed = docs.select(row_key().alias("doc_id"), "text")
-    found = stored(find_benchmark_items(keyed, benchmark, **settings).select(F.col("doc_id").alias("found_key")).distinct(),
-                   "contaminated")
-    return docs.join(found, row_key() == F.col("found_key"), "left_anti")
+    found = find_benchmark_items(keyed, benchmark, **settings).filter(F.col("words") >= least_words)
+    return without_rows(docs, stored(found.select(F.col("doc_id").alias("key")).distinct(), "contaminated"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import in_small_batches, row_key, stored, text_or_empty, values_of
+from oddsmith.llm.common import in_small_batches, row_key, stored, text_or_empty, values_of, without_rows
 from oddsmith.llm.components import component_labels
 
 #: Fingerprints with one index key that a task compares with each other;
@@ -239,5 +239,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
         docs = stored(rows.dropDuplicates(["key"]).select("row.*"), "distinct_documents")
     groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle_words, max_distance)
-    gone = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("gone_key")), "near_duplicates")
-    return docs.join(gone, row_key() == F.col("gone_key"), "left_anti")
+    gone = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("key")), "near_duplicates")
+    return without_rows(docs, gone)

@@ -122,6 +122,13 @@ def http_header(headers: bytes, name: str) -> str | None:
     return found[1].decode("utf-8", "replace").strip() if found else None
 
 
+def header_number(headers: bytes, name: str) -> int | None:
+    """The whole number of 64 bits in an HTTP header; None if it holds anything else."""
+    value = http_header(headers, name) or ""
+    number = int(value) if re.fullmatch(r"-?\d{1,19}", value, re.ASCII) else None
+    return number if number is not None and -2**63 <= number < 2**63 else None
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -184,9 +191,8 @@ def convert_archives(archives: DataFrame, out_dir: str, order_header: str, least
                 with open_archive(path) as stream:
                     for number, record in enumerate(parse_arc(stream)):
                         head, payload = split_http(record.block)
-                        order = http_header(head, order_header) or ""
                         shared = bool(head) and len(payload) >= least_bytes
-                        rows.append((archive, path, number, int(order) if re.fullmatch(r"-?\d{1,18}", order) else None,
+                        rows.append((archive, path, number, header_number(head, order_header),
                                      payload_digest(payload) if shared else record_id(path, number)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -242,10 +248,9 @@ def read_archives(archives: DataFrame, item_header: str) -> DataFrame:
                         digest, revisit = h.get("warc-payload-digest", "").removeprefix("sha1:"), h["warc-type"] == "revisit"
                         if not revisit and digest and digest != payload_digest(payload):
                             raise ValueError(f"{path}: the payload of {h['warc-record-id']} doesn't match its digest")
-                        item = http_header(head, item_header) or ""
                         rows.append((h["warc-record-id"], h["warc-type"], h.get("warc-target-uri"), h["warc-date"],
                                      h.get("warc-refers-to"), digest, None if revisit else len(payload),
-                                     int(item) if re.fullmatch(r"-?\d{1,18}", item) else None))
+                                     header_number(head, item_header)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 

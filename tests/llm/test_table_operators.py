@@ -80,6 +80,14 @@ def test_chat_windows_read_back(spark):
     assert format_windows(frame.limit(0)).collect() == []
 
 
+def test_white_space_in_roles_reads_back(spark):
+    # Made-up roles with white space, backslashes and marks.
+    roles = ["tool\tcall", " user ", "a\nb", "\\n", "\\\n\n\\\\n|", "<|im_end|>\n", "\n"]
+    frame = spark.createDataFrame([(1, n, r, "x") for n, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    read = format_windows(frame).select(read_turns(F.col("formatted")).alias("turns")).first()
+    assert [t.role for t in read.turns] == roles
+
+
 def test_late_system_turn_leads_all_later_windows(spark):
     # Made-up turns: a null turn before the system turn, one in the middle, one at the end.
     chat = lambda conv, at, first: [(conv, n, "system" if n == at else "user", words(n, 9)) for n in range(12)] + first
@@ -180,6 +188,16 @@ def arc_file(path: str, version: int, records: list[tuple[str, bytes]]) -> str:
     return path
 
 
+def test_items_over_all_64_bits(spark, scratch_dir):
+    items = [-2**63, -7, 0, 10**18, 2**63 - 2, 2**63 - 1]
+    path = arc_file(f"{scratch_dir}/ids.arc.gz", 1, [(f"http://x/{n}", f"HTTP/1.0 200 OK\r\nX-Item: {n}\r\n\r\nsame".encode())
+                                                     for n in [*items[::-1], 2**63]])
+    archives = spark.createDataFrame([(path,)], "path string")
+    records = resolve_revisits(read_archives(convert_archives(archives, f"{scratch_dir}/out", "X-Item"), "X-Item")).collect()
+    got = {r["item"]: r.refers_to for r in records}
+    assert got == {**{n: items[-1] for n in items[:-1]}, items[-1]: None, None: items[-1]}
+
+
 def test_legacy_archives_become_warc(spark, scratch_dir):
     page = lambda item, body: f"HTTP/1.0 200 OK\r\nX-Item: {item}\r\n\r\n".encode() + body
     bodies = {1: b"<p>same</p>", 2: b"", 3: b"<p>same</p>", 4: "é\r\n\r\nWARC/1.1\r\n".encode(), 5: b"", 6: b"<p>same</p>"}

@@ -74,6 +74,15 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_removal_keeps_columns_of_any_name(spark):
+    texts = [words(1, 60), words(1, 60), words(2, 60)]
+    docs = table(spark, texts).withColumns({"key": F.lit(1), "row": F.lit("x"), "gone": F.lit(None).cast("int")})
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2]
+    left = drop_contaminated(docs, spark.createDataFrame([(1, texts[2])], "item_id long, text string"))
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [0, 1]
+
+
 def test_near_copies_go_by_row(spark):
     first, other, third = (words(n, 60) for n in range(3))
     docs = table(spark, [first, first, other, third, third]).withColumn("doc_id", F.expr("element_at(array(1, 2, 2, NULL, NULL), int(doc_id) + 1)"))
@@ -187,6 +196,8 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     docs = table(spark, ["the quick, answer", "answer quick", "yes and yes", "x a b c d e f", "", None])
     found = find_benchmark_items(docs, benchmark).collect()
     assert sorted(tuple(r) for r in found) == [(0, 1, 1, 2, 1.0), (2, 2, 0, 1, 1.0), (3, 4, 1, 4, 1.0)]
+    assert drop_contaminated(docs, benchmark).count() == 6
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark, least_words=2).collect()} == {1, 2, 4, 5}
 
 
 def test_window_at_the_similarity_is_found_over_twenty_bits_away(spark):
