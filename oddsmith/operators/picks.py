@@ -151,11 +151,12 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
     holding a third of all purchases spreads over many tasks, whether or not
     the signals are small enough to be broadcast.
 
-    With `held` (from `held_signal_keys`), each purchase first receives its
-    user's held keys and pairs the user already holds are dropped as they are
-    formed: the pairs are produced, filtered and consumed within one task and
-    are never shuffled, which matters because their number is purchases times
-    signals.
+    With `held` (from `held_signal_keys` with the same `spread`), each purchase
+    first receives its user's held keys, and each of its copies keeps those of
+    its own block of signals. Pairs the user already holds are dropped as they
+    are formed: the pairs are produced, filtered and consumed within one task
+    and are never shuffled, which matters because their number is purchases
+    times signals.
     """
     catalogue = products.filter(F.col("pick_mp") < F.lit(max_min_odds)).select(
         "prod_id", F.col("pick_mp").alias("_min_odds"))
@@ -165,20 +166,15 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
     if held is not None:
         purchases = (purchases.withColumn("_user_key", ci_key("user_id"))
                      .join(held, "_user_key", "left").drop("_user_key"))
-    # `spread` tasks (default: the shuffle partitions; see `pair_partitions_for`)
-    # share the pairs: about its square root of blocks on either side.
-    if spread is None:
-        spread = int(quota.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = math.isqrt(max(spread, 1) - 1) + 1
+    spread = spread or _default_spread(quota)
+    blocks = _blocks(spread)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def own_block(*columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(blocks)).cast("int")
-
     key = ["prod_id", "_purchase_block", "_signal_block"]
-    blocked = (purchases.withColumn("_purchase_block", own_block("pay_id"))
-               .withColumn("_signal_block", every_block).repartition(spread, *key))
-    offered = (product_signals.drop("_min_odds").withColumn("_signal_block", own_block(*signals.columns))
+    copies = purchases.withColumn("_purchase_block", _block(F.col("pay_id"), blocks)).withColumn("_signal_block", every_block)
+    if held is not None:
+        copies = copies.withColumn("_held", F.try_element_at("_held", F.col("_signal_block")))
+    blocked = copies.repartition(spread, *key)
+    offered = (product_signals.drop("_min_odds").withColumn("_signal_block", _block(held_key(), blocks))
                .withColumn("_purchase_block", every_block).repartition(spread, *key))
     pairs = blocked.join(offered, key).drop("_purchase_block", "_signal_block")
     if held is not None:
@@ -187,6 +183,19 @@ def pick_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
     return pairs
 
 
+def _default_spread(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _blocks(spread: int) -> int:
+    """Blocks on either side of the pairs, so that about `spread` tasks share them (see `pair_partitions_for`)."""
+    return math.isqrt(max(spread, 1) - 1) + 1
+
+
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
 HELD_PARTS = ["round", "game_number", "league", "sport_type", "bet_option", "selection"]
 
 
@@ -196,10 +205,11 @@ def held_key() -> Column:
     return F.struct(*[ci_key(p).alias(p) for p in HELD_PARTS])
 
 
-def held_signal_keys(picks: DataFrame, signals: DataFrame,
-                     year: str = config.PICK_YEAR) -> DataFrame:
+def held_signal_keys(picks: DataFrame, signals: DataFrame, year: str = config.PICK_YEAR,
+                     spread: int | None = None) -> DataFrame:
     """Per user (case and trailing spaces ignored): the signal keys the user
-    already holds, from any purchase and whatever the pick's result.
+    already holds, from any purchase and whatever the pick's result, by the
+    block of signals that `pick_candidates` puts them in.
 
     Only picks of `year` whose key parts are all present can match (a NULL
     part never matches), and only keys among the current signals matter, so
@@ -213,7 +223,9 @@ def held_signal_keys(picks: DataFrame, signals: DataFrame,
     return (picks.filter((ci_key("year") == ci_key(F.lit(year))) & present)
             .select(ci_key("user_id").alias("_user_key"), held_key().alias("_key"))
             .join(signal_keys, "_key", "left_semi")
-            .groupBy("_user_key").agg(F.collect_set("_key").alias("_held")))
+            .groupBy("_user_key", _block(F.col("_key"), _blocks(spread or _default_spread(picks))).alias("_at"))
+            .agg(F.collect_set("_key").alias("_keys"))
+            .groupBy("_user_key").agg(F.map_from_entries(F.collect_list(F.struct("_at", "_keys"))).alias("_held")))
 
 
 def open_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
@@ -221,7 +233,7 @@ def open_candidates(quota: DataFrame, products: DataFrame, signals: DataFrame,
                     max_min_odds=config.MAX_MIN_ODDS, spread: int | None = None) -> DataFrame:
     """Candidates the user does not already hold: `pick_candidates` less
     `exclude_issued`, computed without shuffling the pairs."""
-    held = held_signal_keys(picks, signals, year)
+    held = held_signal_keys(picks, signals, year, spread)
     return pick_candidates(quota, products, signals, max_min_odds, held=held, spread=spread)
 
 
@@ -344,13 +356,23 @@ def draw_per_user(quota: DataFrame, products: DataFrame, signals: DataFrame,
     struct with text fields does in every task. Both passes read `quota`,
     `signals` and the held keys (`held`, default `held_signal_keys`); pass
     stored frames to read the picks only once.
+
+    If `signals` has a column `_before`, only candidates whose digest is
+    smaller than it take part; null admits all.
     """
-    held = held if held is not None else held_signal_keys(picks, signals, year)
-    first = (pick_candidates(quota, products, signals, max_min_odds, held=held, spread=spread)
+    held = held if held is not None else held_signal_keys(picks, signals, year, spread)
+
+    def pairs(purchases: DataFrame) -> DataFrame:
+        formed = pick_candidates(purchases, products, signals, max_min_odds, held=held, spread=spread)
+        if "_before" not in signals.columns:
+            return formed
+        return formed.filter(F.col("_before").isNull() | (draw_digest(seed) < F.col("_before"))).drop("_before")
+
+    first = (pairs(quota)
              .groupBy("user_id").agg(F.min(digest_prefix(draw_digest(seed))).alias("_best_prefix")))
     marked = quota.join(first.withColumnRenamed("user_id", "_u"),
                         quota["user_id"].eqNullSafe(F.col("_u"))).drop("_u")
-    survivors = (pick_candidates(marked, products, signals, max_min_odds, held=held, spread=spread)
+    survivors = (pairs(marked)
                  .filter(digest_prefix(draw_digest(seed)) == F.col("_best_prefix"))
                  .drop("_best_prefix"))
     return one_per_user(survivors, seed)

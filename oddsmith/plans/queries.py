@@ -24,6 +24,7 @@ from oddsmith.sources import Tables
 from oddsmith.sources import ingest as ingest_mod
 from oddsmith.sources.tables import stream_table, table_path
 from oddsmith.streaming import analysis as stream_analysis
+from oddsmith.streaming import arrivals
 from oddsmith.streaming import settlement as stream_settle
 
 AS_OF = config.DEFAULT_AS_OF
@@ -34,6 +35,8 @@ CYCLE_EVERY = _dt.timedelta(minutes=20)
 CANDIDATE_OUT = picks.CANDIDATE_COLUMNS
 ISSUED_OUT = ["pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection", "round",
               "game_number", "bet_option", "pick_result"]
+ROUND_OUT = ["pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number", "league",
+             "sport_type", "bet_option", "selection"]
 SLATE_OUT = forecast.SLATE_COLUMNS
 
 
@@ -197,36 +200,40 @@ def new_pick_rows(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED,
     return picks.new_pick_rows(chosen, t.picks, AS_OF)
 
 
+def _desk(spark: SparkSession, data_dir: str, desk_dir: str | None, analysis_path: str | None) -> PickDesk:
+    """The desk in `desk_dir`, or a new one. Of two jobs that start together on one desk, one fails."""
+    return PickDesk(spark, data_dir, desk_dir or run_dir(spark, "pick_desk"), analysis_path)
+
+
 def issue_pick_v1(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
-                  out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir, market_analysis=analysis_path)
-    out = out_dir or run_dir(spark, "issue_pick_v1")
-    return issuing.issue_pick(t, "v1", seed, as_of, out).select(*ISSUED_OUT)
+                  desk_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+    """Issue one pick under the original quota, which every issued pick uses up for good."""
+    return _desk(spark, data_dir, desk_dir, analysis_path).issue_pick("v1", seed, as_of).select(*ISSUED_OUT)
 
 
 def issue_pick_v2(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
-                  out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
-    t = Tables(spark, data_dir, market_analysis=analysis_path)
-    out = out_dir or run_dir(spark, "issue_pick_v2")
-    return issuing.issue_pick(t, "v2", seed, as_of, out).select(*ISSUED_OUT)
+                  desk_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+    """Issue one pick; misses and cancellations give a purchase its quota back."""
+    return _desk(spark, data_dir, desk_dir, analysis_path).issue_pick("v2", seed, as_of).select(*ISSUED_OUT)
 
 
 def issue_pick_round(spark: SparkSession, data_dir: str, seed: str = DEFAULT_SEED, as_of: _dt.datetime = AS_OF,
-                     out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+                     desk_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
     """A bulk round in which misses and cancellations give a purchase its quota back."""
-    t = Tables(spark, data_dir, market_analysis=analysis_path)
-    new = issuing.issue_round(t, "v2", seed, as_of, out_dir or run_dir(spark, "issue_pick_round"))
-    return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection",
-                      "round", "game_number", "bet_option")
+    return _desk(spark, data_dir, desk_dir, analysis_path).issue_round("v2", seed, as_of).select(
+        "pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "selection", "round", "game_number", "bet_option")
 
 
 def issue_pick_round_v1(spark: SparkSession, data_dir: str, seed: str = "42", as_of: _dt.datetime = AS_OF,
-                        out_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+                        desk_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
     """A bulk round under the original quota, which every issued pick uses up for good."""
-    t = Tables(spark, data_dir, market_analysis=analysis_path)
-    new = issuing.issue_round(t, "v1", seed, as_of, out_dir or run_dir(spark, "issue_pick_round_v1"))
-    return new.select("pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number",
-                      "league", "sport_type", "bet_option", "selection", "pick_result")
+    return _desk(spark, data_dir, desk_dir, analysis_path).issue_round("v1", seed, as_of).select(*ROUND_OUT, "pick_result")
+
+
+def issue_round_with_limits(spark: SparkSession, data_dir: str, seed: str = "42", as_of: _dt.datetime = AS_OF, limit: int = 5,
+                            desk_dir: str | None = None, analysis_path: str | None = None) -> DataFrame:
+    """A bulk round in which no market goes to more than `limit` users, so that one result can't hit too many."""
+    return _desk(spark, data_dir, desk_dir, analysis_path).issue_round("v2", seed, as_of, limit).select(*ROUND_OUT)
 
 
 def pick_cycles(spark: SparkSession, data_dir: str, start: _dt.datetime = AS_OF, cycles: int = 4,
@@ -306,6 +313,19 @@ def stream_settlement(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     return stream_settle.latest_picks(spark, work, initial).select("pick_id", "pick_result", "game_result")
 
 
+def stream_picks_and_results(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                             max_files_per_trigger: int = 1000) -> DataFrame:
+    """Settle picks while new picks and market results both arrive as streams.
+
+    With the same `work_dir` a stopped run goes on where it ended.
+    """
+    work = work_dir or run_dir(spark, "stream_picks_and_results")
+    new_picks, results = (stream_table(spark, data_dir, name, max_files_per_trigger) for name in ("picks", "market_results"))
+    arrivals.start_stream_settlements(new_picks, results, f"{work}/settled", f"{work}/_checkpoint").awaitTermination()
+    return arrivals.picks_with_settlements(Tables(spark, data_dir).picks, f"{work}/settled").select(
+        "pick_id", "pick_result", "game_result")
+
+
 # ---------------------------------------------------------------- names
 
 def normalize_home_side(spark: SparkSession, data_dir: str) -> DataFrame:
