@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith import config
 from oddsmith.functions.columns import ci_key, ratio
 
 
+def settled_picks(picks: DataFrame) -> DataFrame:
+    """Picks that hit, missed or were cancelled."""
+    return picks.filter(F.col("pick_result").isin(config.PICK_HIT, config.PICK_MISS, config.PICK_CANCELLED))
+
+
+def flat_stake_profit() -> Column:
+    """What a settled pick earns at a stake of 1: its selected price minus 1 for
+    a hit (null without one), -1 for a miss, 0 for a cancellation."""
+    price = (F.when(F.col("selection") == config.SELECT_WIN, F.col("odds_win"))
+             .when(F.col("selection") == config.SELECT_LOSE, F.col("odds_lose")))
+    return (F.when(F.col("pick_result") == config.PICK_HIT, price - F.lit(1))
+            .when(F.col("pick_result") == config.PICK_MISS, F.lit(-1)).otherwise(F.lit(0)))
+
+
 def user_pick_performance(picks: DataFrame) -> DataFrame:
     """Per user over settled picks: hits, misses, cancels, hit rate and flat-stake
     profit (a hit earns its selected price minus 1, a miss loses 1)."""
-    settled = picks.filter(F.col("pick_result").isin(
-        config.PICK_HIT, config.PICK_MISS, config.PICK_CANCELLED))
+    settled = settled_picks(picks)
     is_hit = F.col("pick_result") == config.PICK_HIT
     is_miss = F.col("pick_result") == config.PICK_MISS
-    price = (F.when(F.col("selection") == config.SELECT_WIN, F.col("odds_win"))
-             .when(F.col("selection") == config.SELECT_LOSE, F.col("odds_lose")))
     agg = settled.groupBy("user_id").agg(
         F.count_if(is_hit).alias("hits"),
         F.count_if(is_miss).alias("misses"),
         F.count_if(F.col("pick_result") == config.PICK_CANCELLED).alias("cancels"),
-        F.sum(F.when(is_hit, price - F.lit(1))).alias("_won"),
+        F.sum(F.when(is_hit, flat_stake_profit())).alias("_won"),
     )
     return agg.select(
         "user_id", "hits", "misses", "cancels",

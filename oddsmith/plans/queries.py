@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.operators import (backtest, forecast, history, names, odds, picks, ratings, reports,
-                                settlement, strength)
+from oddsmith.operators import (backtest, bucket_changes, drawdown, forecast, history, linking, names, odds, picks,
+                                ratings, reports, settlement, smoothing, strength)
 from oddsmith.plans import issuing, sinks, stores
 from oddsmith.plans.desk import PickDesk
 from oddsmith.session import run_dir, shared_dir
@@ -85,6 +85,27 @@ def odds_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.odds_buckets(Tables(spark, data_dir).market_results).drop("rate_hits")
 
 
+def odds_buckets_from_changes(spark: SparkSession, data_dir: str, since: _dt.datetime = _dt.datetime(2026, 4, 25),
+                              store_dir: str | None = None) -> DataFrame:
+    """Stored buckets brought up to date with the games from `since` on and the daily rename: what changed.
+
+    A new store starts with the buckets of the games before `since`.
+    """
+    t = Tables(spark, data_dir)
+    store = store_dir or run_dir(spark, "odds_buckets")
+    old = stores.stored_buckets(spark, store)
+    if old is None:
+        old = stores.start_buckets(odds.odds_buckets(bucket_changes.history_before(t.market_results, since)), store)
+    changes = bucket_changes.changes_since(t.market_results, t.team_aliases, since)
+    new = stores.update_buckets(old, bucket_changes.bucket_changes(changes), store, change=f"{since:%Y%m%dT%H%M%S}")
+    return bucket_changes.changed_buckets(old, new)
+
+
+def monotone_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rates smoothed so that a longer price never looks likelier to win."""
+    return smoothing.monotone_hit_rates(odds.odds_buckets(Tables(spark, data_dir).market_results))
+
+
 def league_hit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return odds.league_hit_stats(t.markets, t.market_results, AS_OF)
@@ -272,6 +293,11 @@ def user_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_pick_performance(Tables(spark, data_dir).picks)
 
 
+def user_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's worst balance, largest fall and longest losing run."""
+    return drawdown.user_drawdown(Tables(spark, data_dir).picks)
+
+
 def daily_pick_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_pick_summary(Tables(spark, data_dir).picks)
 
@@ -348,6 +374,12 @@ def alias_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.alias_chain_closure(Tables(spark, data_dir).team_aliases)
 
 
+def link_markets_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseball fixtures of the betting markets with the games they are about."""
+    t = Tables(spark, data_dir)
+    return linking.link_markets_to_games([t.market_results, t.markets], t.games, t.teams, alias_chain_closure(spark, data_dir))
+
+
 # ---------------------------------------------------------------- team strength
 
 def _lines(t: Tables, day: _dt.date) -> DataFrame:

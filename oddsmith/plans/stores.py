@@ -1,4 +1,4 @@
-"""Stored tables with per-day replacement: match forecasts and team strength."""
+"""Stored tables that jobs keep current: match forecasts and team strength by day, odds buckets by change."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.columns import date_literal
+from oddsmith.operators.bucket_changes import apply_changes
 from oddsmith.plans.sinks import read_or_none, replace_day, replace_partitions, write_snapshot
 from oddsmith.schemas import MATCH_FORECAST_COLUMNS
 
@@ -53,3 +54,34 @@ def store_team_strength(rows: DataFrame, table_path: str, day: _dt.date) -> Data
     """Replace the `day` partition of the strength table with `rows`."""
     replace_day(rows.withColumn("day", date_literal(day)), table_path, "day", day)
     return rows.sparkSession.read.parquet(f"{table_path}/day={day.isoformat()}")
+
+
+def stored_buckets(spark, store: str) -> DataFrame | None:
+    """The buckets that `update_buckets` or `start_buckets` stored last, or None."""
+    states = read_or_none(spark, f"{store}/states", "state int, change string")
+    last = None if states is None else states.orderBy(F.desc("state")).first()
+    return last and spark.read.parquet(f"{store}/buckets/{last.state}")
+
+
+def _store_buckets(buckets: DataFrame, store: str, state: int, change: str) -> DataFrame:
+    stored = write_snapshot(buckets, f"{store}/buckets/{state}")
+    # The state counts once its entry is there.
+    entry = stored.sparkSession.createDataFrame([(state, change)], "state int, change string")
+    entry.coalesce(1).write.mode("append").parquet(f"{store}/states")
+    return stored
+
+
+def start_buckets(buckets: DataFrame, store: str) -> DataFrame:
+    return _store_buckets(buckets, store, 0, "start")
+
+
+def update_buckets(buckets: DataFrame, changed: DataFrame, store: str, change: str) -> DataFrame:
+    """Store `buckets` with `changed` applied, as a new state named `change`; return it.
+
+    A change that the store already holds isn't applied again.
+    """
+    states = buckets.sparkSession.read.schema("state int, change string").parquet(f"{store}/states")
+    if not states.filter(F.col("change") == change).isEmpty():
+        return buckets
+    last = states.agg(F.max("state")).first()[0]
+    return _store_buckets(apply_changes(buckets, changed), store, last + 1, change)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from oddsmith.operators import odds, settlement
 from oddsmith.plans import queries, sinks, stores
-from oddsmith.schemas import MARKET_RESULTS, MARKETS, MATCH_FORECAST_COLUMNS
+from oddsmith.schemas import MARKET_RESULTS, MARKETS, MATCH_FORECAST_COLUMNS, TABLES
 from oddsmith.sources import Tables
 from oddsmith.streaming import analysis as sa
+from oddsmith.streaming import arrivals
 from oddsmith.streaming import settlement as ss
 from tests.builders import AS_OF, d
 
@@ -64,6 +65,22 @@ def test_stream_settlement_equals_batch_after_restart(spark, sf001, scratch_dir)
     assert len(os.listdir(f"{state}/snapshots")) >= 4
 
 
+@pytest.mark.parametrize("picks_first", [True, False])
+def test_picks_and_results_in_any_order(spark, odd_dir, scratch_dir, picks_first):
+    t = Tables(spark, odd_dir)
+    parts = {name: _split_into_files(getattr(t, name), f"{scratch_dir}/{name}", 3) for name in ("picks", "market_results")}
+    # Files that have arrived before each start: one side is always behind the other.
+    steps = [(2, 1), (3, 1), (3, 3)] if picks_first else [(1, 2), (1, 3), (3, 3)]
+    for n_picks, n_results in steps:
+        for name, upto in (("picks", n_picks), ("market_results", n_results)):
+            _stage(spark, parts[name], f"{scratch_dir}/in/{name}", upto)
+        streams = [spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/{name}/*") for name in parts]
+        arrivals.start_stream_settlements(*streams, f"{scratch_dir}/settled", f"{scratch_dir}/ckpt").awaitTermination()
+    got = arrivals.picks_with_settlements(t.picks, f"{scratch_dir}/settled").select("pick_id", "pick_result", "game_result")
+    want = settlement.settle_picks(t.picks, t.market_results, AS_OF).select(got.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_stream_buckets_equal_batch_buckets_after_restart(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     sources = _split_into_files(t.market_results, f"{scratch_dir}/src", 3)
