@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith import config
@@ -31,14 +33,17 @@ def rates_before_each_day(results: DataFrame, rules: RuleSet = ANALYSIS_RULES,
                         ratio(F.sum("_hits").over(before), F.sum("_games").over(before), 2).cast(RATE).alias("rate"))
 
 
-def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config.PICKABLE_OPTIONS) -> DataFrame:
-    """Per month and league: what the pick rule would have picked, and won or lost at flat stakes.
+def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config.PICKABLE_OPTIONS,
+                       period: Column | None = None) -> DataFrame:
+    """Per month (or other `period` of the column `day`) and league: what the
+    pick rule would have picked, and won or lost at flat stakes.
 
     Every distinct past market with both prices is judged once, from the rates
     of its own league known before its day. A win rate in `band` picks the win
     side, else a lose rate in it the lose side. A cancelled game returns the
     stake; any other result but the picked one loses it.
     """
+    period = F.trunc("day", "month").alias("month") if period is None else period
     lo, hi = F.lit(band[0]), F.lit(band[1])
     judged = (results.filter(F.col("bet_option").isin(list(options)) & F.col("game_date").isNotNull()
                              & (F.col("odds_win") > 0) & (F.col("odds_lose") > 0)
@@ -60,16 +65,41 @@ def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config
     def total(condition):
         return F.sum(F.when(condition, F.col("markets")).otherwise(0))
 
-    return (
+    totals = (
         judged.withColumn("selection", selection).filter(F.col("selection").isNotNull())
-        .groupBy(F.trunc("day", "month").alias("month"), "league")
+        .groupBy(period, "league")
         .agg(F.sum("markets").alias("picks"), total(hit).alias("hits"), total(~hit & ~cancelled).alias("misses"),
              total(cancelled).alias("cancels"),
-             F.sum(F.when(hit, (price - 1) * F.col("markets")).otherwise(0)).alias("_won"))
-        .select("month", "league", "picks", "hits", "misses", "cancels",
-                ratio("hits", F.col("hits") + F.col("misses"), 4).cast("decimal(6,4)").alias("hit_rate"),
-                (F.col("_won") - F.col("misses")).cast("decimal(14,2)").alias("profit"))
-    )
+             F.sum(F.when(hit, (price - 1) * F.col("markets")).otherwise(0)).alias("_won")))
+    return totals.select(
+        totals.columns[0], "league", "picks", "hits", "misses", "cancels",
+        ratio("hits", F.col("hits") + F.col("misses"), 4).cast("decimal(6,4)").alias("hit_rate"),
+        (F.col("_won") - F.col("misses")).cast("decimal(14,2)").alias("profit"))
+
+
+def backtest_confidence(results: DataFrame, samples: int = 4000, least_days: int = 30) -> DataFrame:
+    """Per league: the pick rule's mean profit per hit or miss, and the interval
+    that holds 95% of what other draws of the same days would have given.
+
+    Each of `samples` draws takes as many days as there are, with repeats. They
+    depend on the league's name only, so a rerun gives the same interval. A task
+    gets one row per day of a league. Below `least_days` there is no interval.
+    """
+    daily = backtest_pick_rule(results, period=F.col("day")).withColumn("picks", F.col("hits") + F.col("misses")).filter("picks > 0")
+
+    def interval(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        league, picks, profit, n = days["league"].iloc[0], days["picks"].to_numpy(), days["profit"].to_numpy(), len(days)
+        low = high = None
+        if n >= least_days:
+            rng = np.random.default_rng(list((league or "").encode()))
+            drawn = (rng.multinomial(n, np.full(n, 1 / n)) for _ in range(samples))
+            low, high = np.quantile([times @ profit / (times @ picks) for times in drawn], [0.025, 0.975])
+        return pd.DataFrame([(league, n, picks.sum(), profit.sum() / picks.sum(), low, high)],
+                            columns=["league", "days", "picks", "mean_profit", "low", "high"])
+
+    return (daily.select("league", "day", "picks", F.col("profit").cast("double").alias("profit")).groupBy("league")
+            .applyInPandas(interval, "league string, days long, picks long, mean_profit double, low double, high double"))
 
 
 #: Results that settle a forecast.

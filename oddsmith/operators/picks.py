@@ -94,8 +94,9 @@ def remaining_quota(payments: DataFrame, products: DataFrame, picks: DataFrame,
 
 
 def pick_signals(analysis: DataFrame, band=config.PICK_BAND,
-                 options=config.PICKABLE_OPTIONS) -> DataFrame:
-    """Analysed markets whose league win (else lose) rate lies in the band."""
+                 options=config.PICKABLE_OPTIONS, also: list[str] | None = None) -> DataFrame:
+    """Analysed markets whose league win (else lose) rate lies in the band,
+    with the columns `also` of the analysis."""
     lo, hi = F.lit(band[0]), F.lit(band[1])
     selection = (
         F.when(F.col("win_league_rate").between(lo, hi), F.lit(config.SELECT_WIN))
@@ -106,7 +107,7 @@ def pick_signals(analysis: DataFrame, band=config.PICK_BAND,
             .withColumn("selected_odds",
                         F.when(F.col("selection") == config.SELECT_WIN, F.col("odds_win"))
                         .otherwise(F.col("odds_lose")).cast(ODDS))
-            .select(*SIGNAL_COLUMNS))
+            .select(*SIGNAL_COLUMNS, *(also or [])))
 
 
 PAIRS_PER_TASK = 20_000_000

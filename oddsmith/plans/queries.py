@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.operators import (backtest, bucket_changes, drawdown, forecast, history, linking, names, odds, picks,
-                                ratings, reports, settlement, smoothing, strength)
+from oddsmith.operators import (backtest, bucket_changes, combinations, drawdown, forecast, history, linking, names, odds, picks,
+                                ratings, reports, settlement, shifts, smoothing, strength)
 from oddsmith.plans import issuing, sinks, stores
 from oddsmith.plans.desk import PickDesk
 from oddsmith.session import run_dir, shared_dir
@@ -24,7 +24,7 @@ from oddsmith.sources import Tables
 from oddsmith.sources import ingest as ingest_mod
 from oddsmith.sources.tables import stream_table, table_path
 from oddsmith.streaming import analysis as stream_analysis
-from oddsmith.streaming import arrivals
+from oddsmith.streaming import arrivals, bursts
 from oddsmith.streaming import settlement as stream_settle
 
 AS_OF = config.DEFAULT_AS_OF
@@ -106,6 +106,11 @@ def monotone_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.monotone_hit_rates(odds.odds_buckets(Tables(spark, data_dir).market_results))
 
 
+def hit_rate_shifts(spark: SparkSession, data_dir: str, penalty: float = 3.0) -> DataFrame:
+    """Periods in which a kind of market had a steady hit rate."""
+    return shifts.hit_rate_shifts(Tables(spark, data_dir).market_results, penalty)
+
+
 def league_hit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return odds.league_hit_stats(t.markets, t.market_results, AS_OF)
@@ -198,6 +203,12 @@ def pick_signals(spark: SparkSession, data_dir: str, analysis_path: str | None =
     return issuing.signals_of(Tables(spark, data_dir, market_analysis=analysis_path), AS_OF)
 
 
+def best_combinations(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF, legs: int = 3, top: int = 100) -> DataFrame:
+    """The combination bets with the highest expected return among the current signals."""
+    t = Tables(spark, data_dir)
+    return combinations.best_combinations(odds.market_analysis(t.markets, t.market_results, as_of), legs, top)
+
+
 def pick_candidates(spark: SparkSession, data_dir: str, analysis_path: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir, market_analysis=analysis_path)
     return issuing.candidates(t, "v1", AS_OF).select(*CANDIDATE_OUT)
@@ -289,6 +300,11 @@ def backtest_pick_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_pick_rule(Tables(spark, data_dir).market_results)
 
 
+def backtest_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the pick rule's past profit could be luck, per league."""
+    return backtest.backtest_confidence(Tables(spark, data_dir).market_results)
+
+
 def user_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_pick_performance(Tables(spark, data_dir).picks)
 
@@ -312,6 +328,15 @@ def approx_distinct_bettors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_bettors(Tables(spark, data_dir).picks)
 
 
+def stream_pick_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       max_files_per_trigger: int = 1000) -> DataFrame:
+    """Users who got picks less than 20 minutes apart, from picks read as a stream."""
+    work = work_dir or run_dir(spark, "stream_pick_bursts")
+    stream = stream_table(spark, data_dir, "picks", max_files_per_trigger)
+    bursts.start_stream_pick_bursts(stream, f"{work}/bursts", f"{work}/_checkpoint").awaitTermination()
+    return bursts.current_bursts(spark, f"{work}/bursts")
+
+
 # ---------------------------------------------------------------- settlement
 
 def settle_picks(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF,

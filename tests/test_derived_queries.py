@@ -1,19 +1,26 @@
-"""Smoothed rates, drawdowns, links, bucket changes and limited rounds against plain versions."""
+"""Queries without a SQL statement of their result, against plain versions."""
 
 import datetime as _dt
 import hashlib
+import itertools
+import math
+import random
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.operators import drawdown, linking, odds
 from oddsmith.operators.odds import BUCKET_KEY
+from oddsmith.operators.shifts import best_cuts
 from oddsmith.operators.smoothing import falling_rates
 from oddsmith.plans import issuing, queries, stores
 from oddsmith.sources import Tables
+from oddsmith.streaming import bursts
 from tests.builders import AS_OF, pick, picks_df
 
 FIRST = lambda v: (v is not None, v or 0)
@@ -106,7 +113,7 @@ def test_links_equal_all_pairs(spark, folder):
     for m in (t.market_results, t.markets):
         for r in m.filter("sport_type = '야구'").select("game_date", "home_team", "away_team").dropna().distinct().collect():
             key = (r.game_date.date(), code(r.home_team), code(r.away_team))
-            if key in played:
+            if None not in key and key in played:
                 winners = played[key]
                 expected[key[0], r.home_team, r.away_team] = (*key[1:], len(winners), winners[0] if len(set(winners)) == 1 else None)
     got = {tuple(r)[:3]: tuple(r)[3:] for r in queries.link_markets_to_games(spark, folder).collect()}
@@ -162,3 +169,110 @@ def test_limited_round_equals_taking_candidates_in_order(spark, odd_dir, limit):
 def test_limit_that_no_market_reaches_changes_nothing(spark, sf0001):
     rows = lambda df: sorted(map(tuple, df.select("pick_id", "pay_id", "round", "game_number", "selection").collect()))
     assert rows(queries.issue_round_with_limits(spark, sf0001, limit=10**6)) == rows(queries.issue_pick_round(spark, sf0001, seed="42"))
+
+
+def _plain_bursts(picks) -> dict:
+    users, out = defaultdict(list), {}
+    for r in picks:
+        if r.user_id is not None and r.create_dt is not None:
+            users[r.user_id].append((r.create_dt, r.pay_id))
+    for user, own in users.items():
+        own.sort(key=lambda x: x[0])
+        chains = [[own[0]]]
+        for last, now in zip(own, own[1:]):
+            if now[0] - last[0] < _dt.timedelta(minutes=20):
+                chains[-1].append(now)
+            else:
+                chains.append([now])
+        out |= {(user, c[0][0]): (c[-1][0], len(c), len({p for _, p in c} - {None})) for c in chains if len(c) > 1}
+    return out
+
+
+def test_bursts_don_t_depend_on_batches(spark, folder, scratch_dir):
+    picks = Tables(spark, folder).picks
+    expected = _plain_bursts(picks.collect())
+    # Dealt out by hash, so that every burst is spread over the batches.
+    picks.repartition(6, F.hash("pick_id")).write.parquet(f"{scratch_dir}/picks.parquet")
+    got = queries.stream_pick_bursts(spark, scratch_dir, max_files_per_trigger=1)
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got.collect()} == expected and expected
+
+
+def test_bursts_over_days_and_exact_gaps(spark):
+    at = lambda minutes: _dt.datetime(2026, 1, 1, 23, 30) + _dt.timedelta(minutes=minutes)
+    times = [0, 19, 38, 57, 77, 96, 96, 200, 219, 238] + [10_000 + n for n in range(3000)]
+    picks = picks_df(spark, [pick(pick_id=n, pay_id=n % 7 or None, user_id="u", create_dt=at(t)) for n, t in enumerate(times)])
+    got = bursts.merge_bursts(bursts.picks_as_bursts(picks))
+    assert {(r.user_id, r.first_dt): (r.last_dt, r.picks, len(r.purchases)) for r in got.collect()} == _plain_bursts(picks.collect())
+
+
+def _best_periods(games, hits, penalty):
+    """All ways to cut a short series, in exact fractions."""
+    n, best = len(games), None
+    for cuts in range(1 << (n - 1)):
+        starts = [0, *(i + 1 for i in range(n - 1) if cuts >> i & 1)]
+        cost = Fraction(penalty) * len(starts)
+        for a, b in zip(starts, [*starts[1:], n]):
+            rate = Fraction(sum(hits[a:b]), sum(games[a:b]))
+            cost += sum(g * (Fraction(h, g) - rate) ** 2 for g, h in zip(games[a:b], hits[a:b]))
+        best = min(filter(None, (best, (cost, len(starts), starts))))
+    return best[2]
+
+
+def test_cuts_equal_every_other_cut():
+    rng = random.Random(2)
+    assert best_cuts(np.array([6, 6]), np.array([6, 0]), 3) == [0]  # both ways cost the same
+    for _ in range(60):
+        games = [rng.choice([1, 2, 6, 12, 40]) for _ in range(8)]
+        hits = [rng.choice([0, g // 2, g]) for g in games]
+        assert best_cuts(np.array(games), np.array(hits), 3) == _best_periods(games, hits, 3)
+
+
+def test_periods_cover_each_series(spark, folder):
+    series = defaultdict(list)
+    for r in queries.hit_rate_shifts(spark, folder).collect():
+        series[r.sport_type, r.bet_option, r.league].append(r)
+    settled = Tables(spark, folder).market_results.filter("game_date IS NOT NULL AND rtrim(game_result) IN ('승','무','패','언더','오버','1','①','5','⑤')")
+    assert sum(r.games for rows in series.values() for r in rows) == settled.count()
+    for rows in series.values():
+        rows.sort(key=lambda r: r.first_day)
+        assert all(a.last_day < b.first_day for a, b in zip(rows, rows[1:])) and all(r.first_day <= r.last_day for r in rows)
+
+
+def test_confidence_holds_the_mean(spark, sf001):
+    rows = {r.league: r for r in queries.backtest_confidence(spark, sf001).collect()}
+    again = {r.league: r for r in queries.backtest_confidence(spark, sf001).collect()}
+    assert rows == again and any(r.low is not None for r in rows.values())
+    totals = defaultdict(lambda: [0, 0])
+    for r in queries.backtest_pick_rule(spark, sf001).filter("hits + misses > 0").collect():
+        totals[r.league][0] += r.hits + r.misses
+        totals[r.league][1] += r.profit
+    assert {k: r.picks for k, r in rows.items()} == {k: v[0] for k, v in totals.items()}
+    for league, r in rows.items():
+        assert r.mean_profit == pytest.approx(float(totals[league][1]) / r.picks)
+        assert r.low is None if r.days < 30 else r.low <= r.mean_profit <= r.high
+
+
+@pytest.mark.parametrize("legs,top", [(2, 7), (2, 10**6), (3, 40)])
+def test_combinations_equal_all(spark, odd_dir, legs, top):
+    t = Tables(spark, odd_dir)
+    bets = {}
+    for r in odds.market_analysis(t.markets, t.market_results, AS_OF).filter("bet_option IN ('핸디캡', '일반')").collect():
+        for side, rate, price in (("승", r.win_league_rate, r.odds_win), ("패", r.lose_league_rate, r.odds_lose)):
+            if rate is not None and Decimal("0.60") <= rate <= Decimal("0.99"):
+                if price is not None and price > 0:
+                    bet = (r.round, r.game_number, r.league, r.sport_type, r.bet_option, r.home_team, r.away_team, side, price)
+                    plain = lambda s: s and s.replace(" ", "")
+                    bets[bet] = (price * rate, (plain(r.round), plain(r.home_team), plain(r.away_team)))
+                break
+    null_first = lambda bet: tuple((v is not None, v) for v in bet)
+    order = sorted(bets, key=null_first)
+    if legs == 3:  # all triples of every bet would take too long here
+        order = sorted(sorted(order, key=lambda b: -bets[b][0])[:70], key=null_first)
+    found = [(-math.prod(bets[b][0] for b in c), n, c) for n, c in enumerate(itertools.combinations(order, legs))
+             if len({bets[b][1] for b in c}) == legs]
+    expected = [(place, leg, *bet, -value) for place, (value, _, c) in enumerate(sorted(found, key=lambda f: f[:2])[:top], 1)
+                for leg, bet in enumerate(c, 1)]
+    if top == 10**6:
+        top, expected = 300, [r for r in expected if r[0] <= 300]
+    got = sorted(map(tuple, queries.best_combinations(spark, odd_dir, legs=legs, top=top).collect()))
+    assert got == expected and got
