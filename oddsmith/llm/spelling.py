@@ -28,6 +28,8 @@ _FLAT = bytes(b + 32 if 65 <= b < 91 else b if b in _LETTERS else 32 for b in ra
 _WORDS_HELD = 500_000
 #: Characters in which an edit may lie, for one lookup.
 _EDIT_SPAN = 3
+#: Words whose keys one task makes.
+_WORDS_PER_TASK = 50_000
 #: Rarest bigrams that a word's pivots must be among: one edit destroys two at most.
 _PREFIX = 3
 
@@ -136,7 +138,7 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = (words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("gram"))
              .groupBy("gram").count().orderBy("count", "gram").collect())
     rank = {row.gram: place for place, row in enumerate(grams)}
-    keys = stored(_lookups(words, rank), "spelling_keys")
+    keys = stored(_lookups(words.repartition(words.count() // _WORDS_PER_TASK + 1), rank), "spelling_keys")
     word = F.struct("word", "n")
     asked = keys.filter("pivot").select("key", word.alias("a"))
     found = keys.filter("NOT pivot").select("key", word.alias("b"))
