@@ -40,6 +40,23 @@ def changes_since(results: DataFrame, aliases: DataFrame, since: _dt.datetime) -
     return renamed.select(*[c for c in results.columns if c != "league"], F.inline(signed))
 
 
+def buckets_by_run(results: DataFrame, runs: list[_dt.datetime]) -> DataFrame:
+    """Bucket counts of the rows that each of the ascending `runs` is the first to know, as `run` (from 0).
+
+    A run knows games before it and those without a date.
+    """
+    later = [F.coalesce(F.col("game_date") >= ts_literal(r), F.lit(False)).cast("int") for r in runs]
+    rows = results.withColumn("run", sum(later, F.lit(0))).filter(F.col("run") < len(runs))
+    return (outcome_hits(rows, keep=["sport_type", "bet_option", "league", "run"]).groupBy(*BUCKET_KEY, "run")
+            .agg(F.count("*").alias("games"), F.count_if("count_hit").alias("hits"), F.count_if("rate_hit").alias("rate_hits")))
+
+
+def buckets_until(by_run: DataFrame, run: int) -> DataFrame:
+    """The odds buckets that `run` knows, from `buckets_by_run`."""
+    known = by_run.filter(F.col("run") <= run).groupBy(*BUCKET_KEY)
+    return with_rate(known.agg(*[F.sum(c).alias(c) for c in COUNTS]))
+
+
 def bucket_changes(changes: DataFrame) -> DataFrame:
     """How much each bucket's counts change; `changes` are history rows with a `sign`."""
     hits = outcome_hits(changes, keep=["sport_type", "bet_option", "league", "sign"])

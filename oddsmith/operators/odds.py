@@ -77,7 +77,7 @@ def odds_buckets(results: DataFrame, rules: RuleSet = ANALYSIS_RULES) -> DataFra
 
 def _fanout(buckets: DataFrame) -> DataFrame:
     """Buckets plus copies of the draw and lose buckets under (win, 0) and of
-    the win and draw buckets under (lose, 0)."""
+    the win and draw buckets under (lose, 0), marked as `copied`."""
     b = buckets.select(*BUCKET_KEY, "games", "hits", "rate")
     zero = F.lit(0).cast("decimal(8,2)")
     targets = F.array(
@@ -89,6 +89,7 @@ def _fanout(buckets: DataFrame) -> DataFrame:
         b.select("*", F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("t"))
         .select("sport_type", "bet_option", "league",
                 F.col("t.t_side").alias("side"), F.col("t.t_odds").alias("odds"),
+                (F.col("t.t_side") != F.col("side")).alias("copied"),
                 "games", "hits", "rate")
     )
 
@@ -101,7 +102,7 @@ def _lookup_price(side: str) -> Column:
     return price
 
 
-def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True) -> DataFrame:
+def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True, pool_copies: bool = True) -> DataFrame:
     """One lookup row per (sport, option, side, price) holding both scopes.
 
     `all_games`, `all_hits`, `all_rate` pool every league: summed games and
@@ -113,15 +114,17 @@ def price_lookup(buckets: DataFrame, zero_price_fanout: bool = True) -> DataFram
     copied under (win, 0), every win and draw bucket under (lose, 0). The
     league figures of such a key are the largest per column and the pooled
     figures are sums, as an OR-join of a market to all its candidate buckets
-    would give. The map holds
+    would give; without `pool_copies` they leave the copies out. The map holds
     one entry per league that quoted the price, so its size is bounded by the
     leagues of one sport, not by the history. Building both scopes in one chain
     of aggregations means the history is scanned and aggregated once.
     """
-    b = _fanout(buckets) if zero_price_fanout else buckets.select(*BUCKET_KEY, "games", "hits", "rate")
+    b = _fanout(buckets) if zero_price_fanout else buckets.select(
+        *BUCKET_KEY, "games", "hits", "rate", F.lit(False).alias("copied"))
+    pooled = lambda c: F.sum(c if pool_copies else F.when(~F.col("copied"), F.col(c)))
     per_league = b.groupBy(*BUCKET_KEY).agg(
         F.max("games").alias("games"), F.max("hits").alias("hits"), F.max("rate").alias("rate"),
-        F.sum("games").alias("_sum_games"), F.sum("hits").alias("_sum_hits"))
+        pooled("games").alias("_sum_games"), pooled("hits").alias("_sum_hits"))
     entry = F.when(F.col("league").isNotNull(), F.struct(
         F.col("league").alias("key"),
         F.struct("games", "hits", "rate").alias("value")))
@@ -240,7 +243,12 @@ def market_analysis(markets: DataFrame, results: DataFrame,
     Columns follow `MARKET_ANALYSIS_COLUMNS`: identity and prices; league and
     overall games, hits and rate per side; six expected values; the round.
     """
-    lookup = price_lookup(odds_buckets(results, rules), zero_price_fanout=True)
+    return analysis_from_buckets(markets, odds_buckets(results, rules), as_of)
+
+
+def analysis_from_buckets(markets: DataFrame, buckets: DataFrame, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """`market_analysis` from the `odds_buckets` of the history."""
+    lookup = price_lookup(buckets, zero_price_fanout=True)
     markets_n = distinct_markets(open_markets(markets, as_of), ANALYSIS_MARKET_COLUMNS)
     out = lookup_hit_stats(markets_n, lookup, ANALYSIS_MARKET_COLUMNS, multiplicity="listed")
     return add_expected_values(out).select(*MARKET_ANALYSIS_COLUMNS)
@@ -248,7 +256,7 @@ def market_analysis(markets: DataFrame, results: DataFrame,
 
 def _wide_hit_stats(markets: DataFrame, results: DataFrame, as_of: _dt.datetime,
                     zero_price_fanout: bool = False) -> DataFrame:
-    lookup = price_lookup(odds_buckets(results), zero_price_fanout)
+    lookup = price_lookup(odds_buckets(results), zero_price_fanout, pool_copies=False)
     markets_n = distinct_markets(open_markets(markets, as_of), ANALYSIS_MARKET_COLUMNS)
     return lookup_hit_stats(markets_n, lookup, ANALYSIS_MARKET_COLUMNS, multiplicity="listed")
 
@@ -293,8 +301,7 @@ def overall_hit_stats(markets: DataFrame, results: DataFrame,
 def expected_value(markets: DataFrame, results: DataFrame,
                    as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Expected value per open market, side and scope from the rounded rates."""
-    rows = _side_rows(_wide_hit_stats(markets, results, as_of, zero_price_fanout=True), ("league",)).unionByName(
-        _side_rows(_wide_hit_stats(markets, results, as_of), ("all",)))
+    rows = _side_rows(_wide_hit_stats(markets, results, as_of, zero_price_fanout=True), ("league", "all"))
     return rows.select("round", "game_number", "league", "sport_type", "bet_option",
                        "home_team", "away_team", "side", "scope", "odds", "rate",
                        ev("rate", "odds").alias("ev"))

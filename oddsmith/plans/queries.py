@@ -65,10 +65,12 @@ def market_analysis_history(spark: SparkSession, data_dir: str, runs: list[_dt.d
     """
     out = out_dir or run_dir(spark, "market_analysis_history")
     t = Tables(spark, data_dir)
-    for as_of in sorted(set(MONTHLY_RUNS if runs is None else runs)):
+    moments = sorted(set(MONTHLY_RUNS if runs is None else runs))
+    # The history is summed once, by the run that first knows a row; the runs add up those sums.
+    by_run = sinks.write_snapshot(bucket_changes.buckets_by_run(t.market_results, moments), run_dir(spark, "buckets_by_run"))
+    for n, as_of in enumerate(moments):
         at = F.lit(as_of).cast("timestamp_ntz")
-        known = t.market_results.filter(F.col("game_date").isNull() | (F.col("game_date") < at))
-        rows = odds.market_analysis(t.markets, known, as_of).select(at.alias("as_of"), "*")
+        rows = odds.analysis_from_buckets(t.markets, bucket_changes.buckets_until(by_run, n), as_of).select(at.alias("as_of"), "*")
         sinks.replace_table(rows, f"{out}/run={as_of:%Y%m%dT%H%M%S}")
     return spark.read.parquet(out).drop("run")
 

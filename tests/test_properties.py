@@ -103,8 +103,9 @@ def test_history_scan_reads_only_needed_columns(spark, sf001):
 
 def test_market_analysis_reads_history_once(spark, sf001):
     t = Tables(spark, sf001)
-    plan = _plan(odds.market_analysis(t.markets, t.market_results))
-    assert plan.count("market_results.parquet") == 1, plan
+    for job in (odds.market_analysis, odds.expected_value):
+        plan = _plan(job(t.markets, t.market_results))
+        assert plan.count("market_results.parquet") == 1, plan
 
 
 def _open_and_plain(t):
