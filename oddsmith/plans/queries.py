@@ -9,7 +9,6 @@ write below a fresh run folder inside the shared folder named by
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -283,8 +282,11 @@ def pick_cycles(spark: SparkSession, data_dir: str, start: _dt.datetime = AS_OF,
     for n in range(done + 1, cycles + 1):
         desk.run_cycle(f"{seed}|{n}", start + (n - 1) * CYCLE_EVERY)
     ran = desk.versions().filter(F.col("job") == "cycle").orderBy("version").collect()
-    issued = [spark.read.parquet(v.issued).select(F.lit(n).alias("cycle"), "pick_id") for n, v in enumerate(ran, 1)]
-    return reduce(DataFrame.union, issued).join(desk.picks(), "pick_id").select(
+    # One scan reads the picks of all cycles; the run's folder in their path tells the cycle.
+    cycle_of = spark.createDataFrame([(v.issued.split("/")[-2], n) for n, v in enumerate(ran, 1)], "run string, cycle int")
+    issued = spark.read.parquet(*[v.issued for v in ran]).select(
+        "pick_id", F.element_at(F.split("_metadata.file_path", "/"), -3).alias("run")).join(cycle_of, "run")
+    return issued.select("cycle", "pick_id").join(desk.picks(), "pick_id").select(
         "cycle", "pick_id", "pay_id", "user_id", "prod_id", "pick_seq", "round", "game_number", "league",
         "sport_type", "bet_option", "selection", "pick_result", "create_dt", "game_date")
 
