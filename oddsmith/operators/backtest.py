@@ -33,18 +33,11 @@ def rates_before_each_day(results: DataFrame, rules: RuleSet = ANALYSIS_RULES,
                         ratio(F.sum("_hits").over(before), F.sum("_games").over(before), 2).cast(RATE).alias("rate"))
 
 
-def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config.PICKABLE_OPTIONS,
-                       period: Column | None = None) -> DataFrame:
-    """Per month (or other `period` of the column `day`) and league: what the
-    pick rule would have picked, and won or lost at flat stakes.
+def judged_markets(results: DataFrame, options=config.PICKABLE_OPTIONS) -> DataFrame:
+    """Distinct past markets with both prices, counted as `markets` per day, prices and result.
 
-    Every distinct past market with both prices is judged once, from the rates
-    of its own league known before its day. A win rate in `band` picks the win
-    side, else a lose rate in it the lose side. A cancelled game returns the
-    stake; any other result but the picked one loses it.
+    `_win_rate` and `_lose_rate` are those of the market's own league known before its day.
     """
-    period = F.trunc("day", "month").alias("month") if period is None else period
-    lo, hi = F.lit(band[0]), F.lit(band[1])
     judged = (results.filter(F.col("bet_option").isin(list(options)) & F.col("game_date").isNotNull()
                              & (F.col("odds_win") > 0) & (F.col("odds_lose") > 0)
                              & (F.rtrim("game_result") != config.RESULT_NOT_PLAYED))
@@ -57,6 +50,22 @@ def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config
         own = rates.filter(F.col("side") == side).drop("side").withColumnsRenamed(
             {"odds": f"odds_{side}", "rate": f"_{side}_rate"})
         judged = judged.join(own, ["sport_type", "bet_option", "league", "day", f"odds_{side}"], "left")
+    return judged
+
+
+def backtest_pick_rule(results: DataFrame, band=config.PICK_BAND, options=config.PICKABLE_OPTIONS,
+                       period: Column | None = None) -> DataFrame:
+    """Per month (or other `period` of the column `day`) and league: what the
+    pick rule would have picked, and won or lost at flat stakes.
+
+    Every distinct past market with both prices is judged once, from the rates
+    of its own league known before its day. A win rate in `band` picks the win
+    side, else a lose rate in it the lose side. A cancelled game returns the
+    stake; any other result but the picked one loses it.
+    """
+    period = F.trunc("day", "month").alias("month") if period is None else period
+    lo, hi = F.lit(band[0]), F.lit(band[1])
+    judged = judged_markets(results, options)
     selection = (F.when(F.col("_win_rate").between(lo, hi), config.SELECT_WIN)
                  .when(F.col("_lose_rate").between(lo, hi), config.SELECT_LOSE))
     price = F.when(F.col("selection") == config.SELECT_WIN, F.col("odds_win")).otherwise(F.col("odds_lose"))

@@ -206,6 +206,15 @@ def held_key() -> Column:
     return F.struct(*[ci_key(p).alias(p) for p in HELD_PARTS])
 
 
+def held_keys(picks: DataFrame, year: str = config.PICK_YEAR) -> DataFrame:
+    """User and key (`_user_key`, `_key`) of every pick of `year`; a NULL part never matches, so such picks are left out."""
+    present = F.col("user_id").isNotNull()
+    for p in HELD_PARTS:
+        present = present & F.col(p).isNotNull()
+    return (picks.filter((ci_key("year") == ci_key(F.lit(year))) & present)
+            .select(ci_key("user_id").alias("_user_key"), held_key().alias("_key")))
+
+
 def held_signal_keys(picks: DataFrame, signals: DataFrame, year: str = config.PICK_YEAR,
                      spread: int | None = None) -> DataFrame:
     """Per user (case and trailing spaces ignored): the signal keys the user
@@ -218,11 +227,7 @@ def held_signal_keys(picks: DataFrame, signals: DataFrame, year: str = config.PI
     the user has.
     """
     signal_keys = signals.select(held_key().alias("_key")).distinct()
-    present = F.col("user_id").isNotNull()
-    for p in HELD_PARTS:
-        present = present & F.col(p).isNotNull()
-    return (picks.filter((ci_key("year") == ci_key(F.lit(year))) & present)
-            .select(ci_key("user_id").alias("_user_key"), held_key().alias("_key"))
+    return (held_keys(picks, year)
             .join(signal_keys, "_key", "left_semi")
             .groupBy("_user_key", _block(F.col("_key"), _blocks(spread or _default_spread(picks))).alias("_at"))
             .agg(F.collect_set("_key").alias("_keys"))

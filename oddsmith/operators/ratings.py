@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATINGS = "team_code string, league string, games bigint, wins bigint, strength double, home_factor double"
@@ -23,26 +23,26 @@ def fit_team_ratings(games: DataFrame, teams: DataFrame) -> DataFrame:
     each, so a fit sees at most the square of a league's teams however many
     games were played.
     """
+    counted = games.filter(F.col("winner").isin("HOME", "AWAY"))
+    pairs = pairs_within_leagues(counted, teams, F.count_if(F.col("winner") == "HOME").alias("home_wins"))
+    return pairs.groupBy("league").applyInPandas(_fit_league, RATINGS)
+
+
+def pairs_within_leagues(games: DataFrame, teams: DataFrame, *counts: Column) -> DataFrame:
+    """`games` between two teams of one league, counted per home and away team, with further `counts`."""
     known = teams.filter(F.col("league").isNotNull())
     home = known.select(F.col("team_code").alias("home_team_code"), "league")
     away = known.select(F.col("team_code").alias("away_team_code"), "league")
-    pairs = (games.filter(F.col("winner").isin("HOME", "AWAY") & (F.col("home_team_code") != F.col("away_team_code")))
-             .groupBy("home_team_code", "away_team_code")
-             .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("winner") == "HOME").alias("home_wins"))
-             .join(home, "home_team_code").join(away, ["away_team_code", "league"]))
-    return pairs.groupBy("league").applyInPandas(_fit_league, RATINGS)
+    return (games.filter(F.col("home_team_code") != F.col("away_team_code"))
+            .groupBy("home_team_code", "away_team_code").agg(F.count(F.lit(1)).alias("games"), *counts)
+            .join(home, "home_team_code").join(away, ["away_team_code", "league"]))
 
 
 def _fit_league(pairs: pd.DataFrame) -> pd.DataFrame:
     played, home_wins = pairs["games"].to_numpy(), pairs["home_wins"].to_numpy()
     codes, place = np.unique(pairs[["home_team_code", "away_team_code"]].to_numpy(dtype=object), return_inverse=True)
     home, away = place.reshape(-1, 2).T
-    # One row per pair; the last column stands for the home edge.
-    sides = np.zeros((len(pairs), len(codes) + 1))
-    sides[np.arange(len(pairs)), home] = 1
-    sides[np.arange(len(pairs)), away] = -1
-    sides[:, -1] = 1
-    values = _minimise(sides, played, home_wins)
+    values = _minimise(home, away, played, home_wins, len(codes))
     size = len(codes)
     return pd.DataFrame({
         "team_code": codes,
@@ -54,17 +54,25 @@ def _fit_league(pairs: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _minimise(sides: np.ndarray, played: np.ndarray, home_wins: np.ndarray) -> np.ndarray:
-    """Newton's method; a step that would overshoot is halved until the loss falls."""
+def _minimise(home: np.ndarray, away: np.ndarray, played: np.ndarray, home_wins: np.ndarray, teams: int) -> np.ndarray:
+    """The teams' ratings and, last, the home edge, by Newton's method; a step
+    that would overshoot is halved until the loss falls."""
+    def lead(x):
+        return x[home] - x[away] + x[-1]
+
     def loss(x):
-        lead = sides @ x
-        return played @ np.logaddexp(0, lead) - home_wins @ lead + x @ x / 2
+        return played @ np.logaddexp(0, lead(x)) - home_wins @ lead(x) + x @ x / 2
 
-    values = np.zeros(sides.shape[1])
+    values = np.zeros(teams + 1)
+    # What each pair adds to the slope and the curve: its home team, its visitor and the edge, with their signs.
+    parts = [(home, 1), (away, -1), (np.full(len(home), teams), 1)]
     for _ in range(100):
-        chance = (1 + np.tanh(sides @ values / 2)) / 2
-        slope = sides.T @ (played * chance - home_wins) + values
-        curve = (sides.T * (played * chance * (1 - chance))) @ sides + np.eye(len(values))
+        chance = (1 + np.tanh(lead(values) / 2)) / 2
+        slope, curve = values.copy(), np.eye(teams + 1)
+        for at, sign in parts:
+            np.add.at(slope, at, sign * (played * chance - home_wins))
+            for other, its_sign in parts:
+                np.add.at(curve, (at, other), sign * its_sign * played * chance * (1 - chance))
         step = np.linalg.solve(curve, slope)
         while np.abs(step).max() > 1e-9 and loss(values - step) > loss(values):
             step /= 2

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith import config
-from oddsmith.operators import (backtest, bucket_changes, combinations, drawdown, forecast, history, linking, names, odds, picks,
-                                ratings, reports, settlement, shifts, smoothing, strength)
+from oddsmith.operators import (backtest, bucket_changes, chances, combinations, drawdown, forecast, history, linking, names, odds,
+                                outlook, picks, ratings, readiness, reports, settlement, shifts, smoothing, strength, tuning)
 from oddsmith.plans import issuing, sinks, stores
 from oddsmith.plans.desk import PickDesk
 from oddsmith.session import run_dir, shared_dir
@@ -309,6 +309,18 @@ def backtest_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_confidence(Tables(spark, data_dir).market_results)
 
 
+def tune_pick_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the pick rule would have earned if each month had used the settings that did best before it."""
+    return tuning.tune_pick_rule(Tables(spark, data_dir).market_results)
+
+
+def explain_missing_picks(spark: SparkSession, data_dir: str, as_of: _dt.datetime = AS_OF,
+                          analysis_path: str | None = None) -> DataFrame:
+    """For every paid purchase, whether it can get a pick now or what stands in the way."""
+    t = Tables(spark, data_dir, market_analysis=analysis_path)
+    return readiness.explain_missing_picks(t.payments, t.products, t.picks, issuing.stored_signals(t, as_of))
+
+
 def user_pick_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_pick_performance(Tables(spark, data_dir).picks)
 
@@ -499,6 +511,12 @@ def fit_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.fit_team_ratings(t.games, t.teams)
 
 
+def season_outlook(spark: SparkSession, data_dir: str, as_of: _dt.date = TODAY) -> DataFrame:
+    """Every team's expected wins and its chance to finish the season first."""
+    t = Tables(spark, data_dir)
+    return outlook.season_outlook(t.games, t.teams, as_of)
+
+
 # ---------------------------------------------------------------- forecast
 
 def todays_slate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,6 +559,18 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: _dt.date = TODA
     return backtest.forecast_backtest(backtest.past_forecasts(slates, t.market_results, strong))
 
 
+def learn_outcome_chances(spark: SparkSession, data_dir: str, split: _dt.datetime = _dt.datetime(2026, 3, 1),
+                          out_dir: str | None = None) -> DataFrame:
+    """Learn from markets before `split` how likely the home win or the under is, and forecast later ones.
+
+    The learned model stays in `out_dir`/chance_model for other markets.
+    """
+    results = Tables(spark, data_dir).market_results
+    out = out_dir or run_dir(spark, "outcome_chances")
+    model = sinks.write_snapshot(chances.learn_chances(results, split), f"{out}/chance_model")
+    return chances.forecast_chances(results, model, split)
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_market_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
