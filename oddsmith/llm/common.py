@@ -70,14 +70,15 @@ def unseen_texts(texts: DataFrame, seen: DataFrame | None) -> DataFrame:
 
     `texts` has a digest and a text per row. Copies are merged before the
     shuffle as well as after it, so a group of copies of any size costs one
-    text per task. With contents seen before, only digests are compared at
-    first; the texts then meet the short list of wanted digests.
+    text per task. With contents seen before, the wanted digests are found
+    first. If they are few, Spark filters the texts by them before it merges
+    copies; that is why the text is a minimum, which allows this, and not any value.
     """
-    if seen is not None:
-        wanted = stored(texts.select("digest").distinct().join(seen.select("digest"), "digest", "left_anti"),
-                        "unseen_digests")
-        texts = texts.join(wanted, "digest", "left_semi")
-    return texts.groupBy("digest").agg(F.any_value("text").alias("text"))
+    merged = texts.groupBy("digest").agg(F.min("text").alias("text"))
+    if seen is None:
+        return merged
+    wanted = stored(texts.select("digest").distinct().join(seen.select("digest"), "digest", "left_anti"), "unseen_digests")
+    return merged.join(wanted, "digest", "left_semi")
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

@@ -9,8 +9,12 @@ from oddsmith.llm.common import stored
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """`links` (u, v) with the least v of each u as `least`."""
-    return links.join(links.groupBy("u").agg(F.min("v").alias("least")), "u")
+    """`links` (u, v) with the least v of each u as `least`.
+
+    The least ones are stored first, so that Spark may split a node with very
+    many links in the join.
+    """
+    return links.join(stored(links.groupBy("u").agg(F.min("v").alias("least")), "least_neighbours"), "u")
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -32,8 +36,8 @@ def component_labels(links: DataFrame) -> DataFrame:
                 now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
         state = found
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_with_least_neighbour(both).filter("v > u")
-                 .select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct())
+        large = stored(_with_least_neighbour(both).filter("v > u")
+                       .select(F.col("v").alias("u"), F.least("least", "u").alias("v")).distinct(), "links")
         small = _with_least_neighbour(large)
         now = stored(small.select(F.col("v").alias("u"), F.col("least").alias("v")).filter("u <> v")
                      .unionByName(small.select("u", F.col("least").alias("v"))).distinct(), "links")

@@ -50,40 +50,26 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float = 3.0) ->
 def split_quotas(counts: DataFrame, shards: int, seed: int) -> DataFrame:
     """`shard`, `stratum` and `blocks`: how many of each stratum's blocks each shard gets.
 
-    `counts` has one row per `stratum` (from 0) with its number of `blocks`.
-    Shards get block totals that differ by one at most at each split. The
-    counts of the left half are found by passing over the node's blocks and
-    choosing each with the chance that fills the half exactly, which draws
-    them from the multivariate hypergeometric distribution.
+    `counts` has one row per `stratum` with its number of `blocks`; pairs
+    without a block are left out. Shards get block totals that differ by one
+    at most at each split. The quotas of a node's left half are those of blocks
+    drawn from the node without replacement, which is the multivariate
+    hypergeometric distribution; the right half keeps the rest.
     """
-    nodes = counts.groupBy().agg(F.transform(F.array_sort(F.collect_list(F.struct("stratum", "blocks"))),
-                                             lambda x: x["blocks"]).alias("blocks"))
-    nodes = nodes.select(F.lit(0).alias("node"), F.lit(shards).alias("shards"), "blocks")
-    rest = "aggregate(blocks, 0L, (a, n) -> a + n)"
-    chosen = f"""
-        aggregate(
-          transform(blocks, (n, j) -> named_struct('n', n, 'j', j)),
-          named_struct('rest', {rest}, 'wanted', wanted, 'taken', CAST(array() AS array<bigint>)),
-          (s, b) -> aggregate(
-            IF(b.n > 0, sequence(1L, b.n), CAST(array() AS array<bigint>)),
-            named_struct('rest', s.rest, 'wanted', s.wanted, 'taken', concat(s.taken, array(0L))),
-            (t, i) -> IF(
-              shiftrightunsigned(xxhash64({seed}L, node, shards, b.j, i), 11) / {2.0 ** 53!r}D * t.rest < t.wanted,
-              named_struct('rest', t.rest - 1, 'wanted', t.wanted - 1,
-                           'taken', concat(slice(t.taken, 1, b.j), array(element_at(t.taken, -1) + 1))),
-              named_struct('rest', t.rest - 1, 'wanted', t.wanted, 'taken', t.taken))),
-          s -> s.taken)"""
+    nodes = counts.select(F.lit(0).alias("node"), F.lit(shards).alias("shards"), "stratum", "blocks")
+    half, node = F.expr("shards div 2"), Window.partitionBy("node")
+    place = F.row_number().over(node.orderBy(F.xxhash64(F.lit(seed), "node", "shards", "stratum", "block"), "stratum", "block"))
     for _ in range((shards - 1).bit_length()):
-        half = F.expr("shards div 2")
-        halves = F.array(
-            F.struct("node", half.alias("shards"), F.col("taken").alias("blocks")),
-            F.struct((F.col("node") + half).alias("node"), (F.col("shards") - half).alias("shards"),
-                     F.expr("transform(blocks, (n, j) -> n - taken[j])").alias("blocks")))
-        nodes = (nodes.withColumn("wanted", F.expr(f"CAST(round({rest} * (shards div 2) / shards) AS bigint)"))
-                 .withColumn("taken", F.expr(chosen))
-                 .select(F.inline(F.when(F.col("shards") == 1, F.array(F.struct("node", "shards", "blocks")))
-                                  .otherwise(halves))))
-    return nodes.select(F.col("node").alias("shard"), F.posexplode("blocks").alias("stratum", "blocks"))
+        blocks = nodes.filter("blocks > 0").withColumn("block", F.explode(F.expr("sequence(1L, blocks)")))
+        drawn = blocks.withColumn("left", place <= F.round(F.count("*").over(node) * half / F.col("shards")))
+        nodes = drawn.groupBy(F.when(F.col("left"), F.col("node")).otherwise(F.col("node") + half).alias("node"),
+                              F.when(F.col("left"), half).otherwise(F.col("shards") - half).cast("int").alias("shards"),
+                              "stratum").agg(F.count("*").alias("blocks"))
+    return nodes.select(F.col("node").alias("shard"), "stratum", "blocks")
+
+
+#: Whether one of a source's `cuts` takes a row.
+WITHIN_CUTS = "exists(cuts, c -> coalesce(words <= c.most AND key <= c.last, false))"
 
 
 def _boundary_cuts(rows: DataFrame, passes: int = 4) -> DataFrame:
@@ -93,19 +79,27 @@ def _boundary_cuts(rows: DataFrame, passes: int = 4) -> DataFrame:
     takes rows that fit until the next would exceed what's left. A pass is told
     by the most words a row may have and the last key taken, so a row belongs
     to the part if any pass admits it.
+
+    A pass adds up ranges of keys first. Only the range in which the rest is
+    used up is gone through row by row, so a source of any size is spread.
     """
-    ordered = Window.partitionBy("stratum").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("stratum")
-    rows = rows.withColumn("used", F.lit(False)).withColumn("cuts", F.array().cast("array<struct<most:double,last:bigint>>"))
+    rows = stored(rows.withColumn("span", F.shiftright("key", 52)), "mix_parts")
+    now = rows.groupBy("stratum").agg(F.any_value("rest").cast("double").alias("rest")).withColumn(
+        "cuts", F.array().cast("array<struct<most:double,last:bigint>>"))
+    spans, keys = (Window.partitionBy("stratum").orderBy(c).rowsBetween(Window.unboundedPreceding, 0) for c in ("span", "key"))
     for _ in range(passes):
-        fits = ~F.col("used") & (F.col("words") <= F.col("rest"))
-        rows = (rows.withColumn("fits", fits)
-                .withColumn("now", F.col("fits") & (F.sum(F.when(F.col("fits"), F.col("words"))).over(ordered) <= F.col("rest")))
-                .withColumn("last", F.max(F.when(F.col("now"), F.col("key"))).over(whole))
-                .withColumn("cuts", F.concat("cuts", F.array(F.struct(F.col("rest").alias("most"), "last"))))
-                .withColumn("rest", F.col("rest") - F.coalesce(F.sum(F.when(F.col("now"), F.col("words"))).over(whole), F.lit(0)))
-                .withColumn("used", F.col("used") | F.col("now")))
-    return rows.groupBy("stratum").agg(F.any_value("cuts").alias("cuts"))
+        fitting = rows.drop("rest").join(now, "stratum").filter(f"words <= rest AND NOT {WITHIN_CUTS}")
+        totals = (fitting.groupBy("stratum", "span", "rest").agg(F.sum("words").alias("words"), F.max("key").alias("last"))
+                  .withColumn("upto", F.sum("words").over(spans)))
+        edge = totals.filter("upto > rest AND upto - words <= rest").select("stratum", "span", F.expr("rest - upto + words").alias("room"))
+        within = (fitting.select("stratum", "span", "words", F.col("key").alias("last"), "key").join(edge, ["stratum", "span"])
+                  .withColumn("upto", F.sum("words").over(keys)).filter("upto <= room"))
+        taken = (totals.filter("upto <= rest").select("stratum", "words", "last").unionByName(within.select("stratum", "words", "last"))
+                 .groupBy("stratum").agg(F.sum("words").alias("taken"), F.max("last").alias("last")))
+        now = stored(now.join(taken, "stratum", "left").select(
+            "stratum", (F.col("rest") - F.coalesce("taken", F.lit(0))).alias("rest"),
+            F.concat("cuts", F.array(F.struct(F.col("rest").alias("most"), "last"))).alias("cuts")), "mix_cuts")
+    return now.select("stratum", "cuts")
 
 
 def plan_mixture(docs: DataFrame, weights: list[float], shards: int = 16, most: float = 3.0,
@@ -159,17 +153,15 @@ def plan_mixture(docs: DataFrame, weights: list[float], shards: int = 16, most:
         .withColumn("position", F.row_number().over(Window.partitionBy("stratum").orderBy(
             "epoch", F.xxhash64(F.lit(seed + 1), "stratum", "block", "epoch"), "block"))))
     drawn = stored(drawn.drop("epochs"), "mix_draws")
-    counts = sources.select("stratum").join(drawn.groupBy("stratum").agg(F.count("*").alias("blocks")), "stratum", "left").select(
-        "stratum", F.coalesce("blocks", F.lit(0)).alias("blocks"))
+    counts = drawn.groupBy("stratum").agg(F.count("*").alias("blocks"))
     upto = F.sum("blocks").over(Window.partitionBy("stratum").orderBy("shard"))
-    slots = (split_quotas(counts, shards, seed).withColumn("upto", upto).filter("blocks > 0")
+    slots = (split_quotas(counts, shards, seed).withColumn("upto", upto)
              .select("stratum", "shard", F.explode(F.expr("sequence(upto - blocks + 1, upto)")).alias("position")))
     plan = stored(drawn.join(slots, ["stratum", "position"]).groupBy("stratum", "block").agg(
         F.sort_array(F.collect_list(F.struct("epoch", "shard", "cuts"))).alias("planned")), "mix_plan")
     plan = plan.select(F.col("stratum").alias("in_stratum"), F.col("block").alias("in_block"), "planned")
-    admitted = F.expr("""transform(
-        filter(coalesce(planned, array()), d -> d.cuts IS NULL
-               OR exists(d.cuts, c -> coalesce(words <= c.most AND key <= c.last, false))),
+    admitted = F.expr(f"""transform(
+        filter(coalesce(planned, array()), d -> d.cuts IS NULL OR {WITHIN_CUTS.replace("cuts", "d.cuts")}),
         d -> named_struct('epoch', d.epoch, 'shard', d.shard))""")
     return placed(keyed).join(
         plan, (F.col("stratum") == F.col("in_stratum")) & (F.col("block") == F.col("in_block")), "left").select(

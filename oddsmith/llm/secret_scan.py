@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import in_small_batches, text_or_empty, unseen_texts, values_of
+from oddsmith.llm.common import in_small_batches, stored, text_or_empty, unseen_texts, values_of
 from oddsmith.plans.sinks import read_or_none
 
 LEDGER_SCHEMA = "digest binary, rules string, findings array<struct<kind:string,start:int,end:int>>"
@@ -93,7 +93,8 @@ def scan_secrets(files: DataFrame, ledger_path: str, path_column: str = "doc_id"
     found = (files.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
              .filter((F.col("rules") == version) & (F.size("findings") > 0)).select("digest", "findings"))
     if seen is not None:
-        found = found.dropDuplicates(["digest"])
+        # Stored, so that Spark may split a digest with very many paths in the join.
+        found = stored(found.dropDuplicates(["digest"]), "secret_findings")
     nothing = F.expr("CAST(array() AS array<struct<kind:string,start:int,end:int>>)")
     return (texts.select(path_column, "digest").join(found, "digest", "left")
             .select(path_column, F.coalesce("findings", nothing).alias("findings")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.llm.common import in_small_batches, text_or_empty, unseen_texts
+from oddsmith.llm.common import in_small_batches, stored, text_or_empty, unseen_texts
 from oddsmith.plans.sinks import read_or_none
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
@@ -107,6 +107,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
     encoded once each and appended to it; a first run starts the cache. A null
     text counts as empty. The tokenizer's file must lie at the same path on
     every machine. Repeated rows each get their row; other columns are ignored.
+    An empty table gives an empty result.
     """
     version = tokenizer_version(tokenizer_path)
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -119,7 +120,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
     counts = (docs.sparkSession.read.schema(CACHE_SCHEMA).parquet(cache_path)
               .filter(F.col("tokenizer") == version).select("digest", "n_tokens"))
     if seen is not None:
-        counts = counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        # Stored, so that Spark may split a digest with very many rows in the join.
+        counts = stored(counts.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "token_counts")
     return (texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
             .join(counts, "digest")
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -10,7 +10,7 @@ import pytest
 
 from oddsmith.llm.chat import WindowBudget, conversation_digests, format_windows, read_targets, read_turns
 from oddsmith.llm.curve_shards import curve_shards, hilbert_index
-from oddsmith.llm.mixing import mix_sources, plan_mixture, source_targets, split_quotas
+from oddsmith.llm.mixing import WITHIN_CUTS, _boundary_cuts, mix_sources, plan_mixture, source_targets, split_quotas
 from oddsmith.llm.neighbours import nearest_neighbours
 from oddsmith.llm.warc import convert_archives, read_archives, resolve_revisits
 from pyspark.sql import functions as F
@@ -160,6 +160,29 @@ def test_quotas_are_exact_and_random(spark):
     assert 45 < min(large) and max(large) < 64 and len(set(large)) > 1
 
 
+def test_cuts_take_rows_in_key_order_until_the_rest_is_full(spark):
+    rng = np.random.default_rng(6)
+    rests = {0: 700.5, 1: 0.5, 2: 10.0**6, 3: 4000.0}
+    rows = [(s, int(k), int(w), rest) for s, rest in rests.items()
+            for k, w in zip(rng.integers(-2**63, 2**63 - 1, 400), rng.integers(0, 90, 400))]
+    frame = spark.createDataFrame(rows, "stratum int, key long, words long, rest double")
+    cut = frame.join(_boundary_cuts(frame), "stratum").filter(WITHIN_CUTS)
+    expected = set()
+    for s, rest in rests.items():
+        left = sorted(r[1:3] for r in rows if r[0] == s)
+        for _ in range(4):
+            used, most = set(), rest
+            for key, words in left:
+                if words <= most:
+                    if words > rest:
+                        break
+                    rest -= words
+                    used.add((key, words))
+            left = [r for r in left if r not in used]
+            expected |= {(s, *r) for r in used}
+    assert {(r.stratum, r.key, r.words) for r in cut.collect()} == expected
+
+
 def test_mix_meets_its_targets(spark):
     sources = ["a"] * 5 + ["b", "c", "d", None]
     docs = table(spark, [words(n, n * 7 % 60) if n % 11 else None for n in range(900)], sources)

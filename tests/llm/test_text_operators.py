@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oddsmith.llm import simhash
+from oddsmith.llm.common import unseen_texts
 from oddsmith.llm.decontamination import drop_contaminated, find_benchmark_items
 from oddsmith.llm.secret_scan import RULES, scan_secrets, secret_finder
 from oddsmith.llm.token_counts import count_tokens, text_counter
@@ -148,6 +149,23 @@ def test_token_cache_counts_each_content_once(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/cache").count() == 3
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_copies_are_merged_before_texts_move(spark, broadcast):
+    """A third of all rows has one text, and each task hands on one copy of it."""
+    docs = table(spark, ["same"] * 100 + [words(n, 3) for n in range(200)]).repartition(4)
+    texts = docs.select(F.col("text").alias("digest"), "text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = unseen_texts(texts, texts.filter("text < 'h'"))
+        assert sorted(r.text for r in found.collect()) == sorted({r.text for r in texts.collect() if r.text >= "h"})
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        first = plan.index("partial_min(text")
+        assert (plan.index("LeftSemi") > first) == (broadcast == "10MB")  # few wanted digests filter the texts before that
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_toxicity_on_held_out_rows(spark):
     texts = [words(n, 30) + (" vile scum " if n % 3 == 0 else " ") + words(-n, 30) for n in range(300)] + [None, ""]
     docs = table(spark, texts)
