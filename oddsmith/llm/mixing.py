@@ -83,7 +83,7 @@ def _boundary_cuts(rows: DataFrame, passes: int = 4) -> DataFrame:
     A pass adds up ranges of keys first. Only the range in which the rest is
     used up is gone through row by row, so a source of any size is spread.
     """
-    rows = stored(rows.withColumn("span", F.shiftright("key", 52)), "mix_parts")
+    rows = stored(rows.withColumn("span", F.shiftright("key", 56)), "mix_parts")
     now = rows.groupBy("stratum").agg(F.any_value("rest").cast("double").alias("rest")).withColumn(
         "cuts", F.array().cast("array<struct<most:double,last:bigint>>"))
     spans, keys = (Window.partitionBy("stratum").orderBy(c).rowsBetween(Window.unboundedPreceding, 0) for c in ("span", "key"))
