@@ -41,7 +41,7 @@ def ingest_market_results(spark: SparkSession, raw_path: str, history_path: str,
     replace_partitions(raw.filter(F.col("reason").isNotNull()), quarantine_path, "source_id")
     loaded = spark.read.parquet(history_path)
     sources = raw.select("source_id").distinct()
-    return (loaded.join(sources, "source_id", "left_semi")
+    return (loaded.join(F.broadcast(sources), "source_id", "left_semi")
             .select(*[f.name for f in MARKET_RESULTS.fields]))
 
 
