stream_picks_and_results: keep one state store per partition for the join

Symptom: even a few thousand picks took over 0.3 GB of disk, nearly all of it empty store files.
Evidence: the join opened four RocksDB stores per partition and each reserves about 4 MB; 60 stores for 12 partitions on tables of 5 MB, and the run was stopped at 0.3 GB.
Fix: use Spark's join state format 3, which keeps both sides of the join in one store per partition. A checkpoint that was begun with four stores keeps them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2089 -> 1733 s, shuffle 3.07 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 11895 -> 10012 s, shuffle 18.90 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2095 -> 1901 s, shuffle 3.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 87 -> 87 MB.

@@ -20,8 +20,11 @@ from oddsmith.plans.sinks import read_or_none
 
 SETTLED = "pick_id long, pick_result string, game_result string"
 #: Keeps the state on the executors' disks, with changes written to the checkpoint.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Both sides of the join share one store per partition, where the default opens four.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def start_stream_settlements(picks: DataFrame, results: DataFrame, settled_dir: str, checkpoint_dir: str,
@@ -45,12 +48,14 @@ def start_stream_settlements(picks: DataFrame, results: DataFrame, settled_dir:
 
     writer = matches.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
-        return writer.start()  # takes the setting with it
+        return writer.start()  # takes the settings with it
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def smallest_results(settled: DataFrame) -> DataFrame:

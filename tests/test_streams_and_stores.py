@@ -11,10 +11,11 @@ from oddsmith.operators import odds, settlement
 from oddsmith.plans import queries, sinks, stores
 from oddsmith.schemas import MARKET_RESULTS, MARKETS, MATCH_FORECAST_COLUMNS, TABLES
 from oddsmith.sources import Tables
+from oddsmith.sources.tables import stream_table
 from oddsmith.streaming import analysis as sa
 from oddsmith.streaming import arrivals
 from oddsmith.streaming import settlement as ss
-from tests.builders import AS_OF, d
+from tests.builders import AS_OF, d, pick, picks_df, result, results_df
 
 
 def _split_into_files(df, folder, parts):
@@ -81,6 +82,22 @@ def test_picks_and_results_in_any_order(spark, odd_dir, scratch_dir, picks_first
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def _settling_stream(spark, folder, picks, results):
+    """The finished stream over these made-up rows, and the folder of its checkpoint."""
+    picks_df(spark, picks).write.parquet(f"{folder}/picks.parquet")
+    results_df(spark, results).write.parquet(f"{folder}/market_results.parquet")
+    streams = [stream_table(spark, folder, name) for name in ("picks", "market_results")]
+    query = arrivals.start_stream_settlements(*streams, f"{folder}/settled", f"{folder}/ckpt")
+    query.awaitTermination()
+    return query, f"{folder}/ckpt"
+
+
+def test_joined_streams_keep_one_store_per_partition(spark, scratch_dir):
+    _, checkpoint = _settling_stream(spark, scratch_dir, [pick()], [result()])
+    stores_of_a_side = [d for d, _, _ in os.walk(f"{checkpoint}/state") if "keyToNumValues" in d]
+    assert os.path.isdir(f"{checkpoint}/state") and not stores_of_a_side
+
+
 def test_stream_buckets_equal_batch_buckets_after_restart(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     sources = _split_into_files(t.market_results, f"{scratch_dir}/src", 3)
