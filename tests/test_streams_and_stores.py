@@ -3,6 +3,7 @@ replace exactly the days they should."""
 
 import datetime as _dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,28 @@ def test_joined_streams_keep_one_store_per_partition(spark, scratch_dir):
     assert os.path.isdir(f"{checkpoint}/state") and not stores_of_a_side
 
 
+def test_settling_stream_is_shuffled_by_a_short_key(spark, scratch_dir, capsys):
+    query, _ = _settling_stream(spark, scratch_dir, [pick()], [result()])
+    query.explain()
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    # The market and the result at most, not the eight texts that name a market.
+    assert len(shuffled) >= 3 and all(len(keys.split(", ")) <= 2 for keys in shuffled)
+
+
+def test_settling_stream_keeps_markets_apart(spark, scratch_dir):
+    game = dict(year="2026", round="3", game_number="9")
+    picks = [pick(pick_id=100, **game), pick(pick_id=101, **game, league=None), pick(pick_id=102, **game, league="KB", sport_type="O야구"),
+             pick(pick_id=103, **game, league="kbo  ", home_team="home SIDE"), pick(pick_id=104, **game, selection=None),
+             pick(pick_id=105, **game, away_team=""), pick(pick_id=106, **game, home_team="HomeSideA", away_team="waySide"),
+             pick(pick_id=107, **game, pick_result="적중", game_result="패")]
+    results = [result(), result(), result(league=None), result(game_result="무"), result(away_team=" ", game_result="취소"), result(game_result=None)]
+    _settling_stream(spark, scratch_dir, picks, results)
+    got = arrivals.picks_with_settlements(picks_df(spark, picks), f"{scratch_dir}/settled").select("pick_id", "pick_result", "game_result")
+    want = settlement.settle_picks(picks_df(spark, picks), results_df(spark, results), AS_OF).select(got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {r.pick_id for r in got.collect() if r.pick_result != "경기 전"} == {100, 103, 104, 105, 107}
+
+
 def test_stream_buckets_equal_batch_buckets_after_restart(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     sources = _split_into_files(t.market_results, f"{scratch_dir}/src", 3)
