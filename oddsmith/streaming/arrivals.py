stream_picks_and_results: leave out results without a whole market key

Symptom: results with a missing league, team or other part were all shuffled to the same tasks, though they can settle nothing.
Evidence: their digest is NULL, and the plan dropped such rows only after the step that removes repeated results.
Fix: results_by_market drops them as they are read. It stands with the settlement key, so that other joins can use it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2089 -> 1733 s, shuffle 3.07 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 11895 -> 10012 s, shuffle 18.90 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2095 -> 1901 s, shuffle 3.11 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 87 -> 87 MB.

@@ -10,12 +10,12 @@ is run again after a failure changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsmith import config
-from oddsmith.operators.settlement import outcome, pending_picks, result_match_keys, settling_results
+from oddsmith.operators.settlement import match_digest, outcome, pending_picks, results_by_market
 from oddsmith.plans.sinks import read_or_none
 
 SETTLED = "pick_id long, pick_result string, game_result string"
@@ -36,9 +36,8 @@ def start_stream_settlements(picks: DataFrame, results: DataFrame, settled_dir:
     is ever too late.
     """
     spark = picks.sparkSession
-    market = match_digest().alias("market")
-    known = settling_results(results).select(market, F.col("game_result").alias("result")).dropDuplicates()
-    matches = (pending_picks(picks, min_pick_id).select(market, "pick_id", "selection").join(known, "market")
+    known = results_by_market(results).withColumnRenamed("game_result", "result").dropDuplicates()
+    matches = (pending_picks(picks, min_pick_id).select(match_digest().alias("market"), "pick_id", "selection").join(known, "market")
                .select("pick_id", outcome(F.col("result"), F.col("selection")).alias("pick_result"),
                        F.col("result").alias("game_result")))
 
@@ -57,15 +56,6 @@ def start_stream_settlements(picks: DataFrame, results: DataFrame, settled_dir:
             spark.conf.set(name, value)
 
 
-def match_digest() -> Column:
-    """The settlement match key as 16 bytes (MD5), NULL if any part is.
-
-    Rows are shuffled and kept in the state by it, instead of by eight texts.
-    Each part comes after its length, so different keys never form the same text.
-    """
-    return F.unhex(F.md5(F.concat(*[c for part in result_match_keys() for c in (F.length(part), F.lit(":"), part)])))
-
-
 def smallest_results(settled: DataFrame) -> DataFrame:
     """One row per pick: the settlement by its smallest result."""
     best = F.min_by(F.struct("pick_result", "game_result"), "game_result")
