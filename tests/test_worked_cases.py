@@ -2,6 +2,7 @@
 settlement and renaming rules."""
 
 import datetime as _dt
+import re
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -184,6 +185,19 @@ def test_settlement_outcomes(spark):
     assert len(out) == len(rows_p)
 
 
+def test_audit_keeps_markets_apart_under_a_short_key(spark):
+    game = dict(round="3", game_number="9", home_team="HomeSide", away_team="AwaySide")
+    picks_in = [pick(pick_id=n, pick_result=state, **{**game, **other}) for n, state, other in [
+        (1, "적중", {}), (2, "비적중", dict(league="kbo ", home_team="home side")), (3, "적중", dict(league=None)),
+        (4, "적중", dict(home_team="HomeSideA", away_team="waySide")), (5, "비적중", dict(selection=None)),
+        (6, "경기 전", {}), (7, "적중", dict(game_number=None)), (8, "취소", dict(away_team=""))]]
+    results = [result(), result(), result(game_result="패"), result(league=None), result(away_team=" ", game_result="취소"), result(game_result=None)]
+    audit = settlement.pick_settlement_audit(picks_df(spark, picks_in), results_df(spark, results))
+    assert sorted(map(tuple, audit.collect())) == [(2, "비적중", "적중"), (3, "적중", None), (4, "적중", None), (7, "적중", None)]
+    joins = re.findall("Join LeftOuter, (.*)", audit._jdf.queryExecution().optimizedPlan().toString())
+    assert len(joins) == 1 and joins[0].count("=") == 1
+
+
 def test_several_results_settle_on_the_smallest(spark):
     p = picks_df(spark, [pick(pick_id=100)])
     r = results_df(spark, [result(game_number="1", round="7", game_result=x) for x in ("패", "승")])
