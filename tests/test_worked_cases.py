@@ -35,6 +35,15 @@ def test_unseen_price_keeps_row_with_nulls_and_draw_guard(spark):
     assert ma.draw_league_games is None and ma.draw_all_games is None
 
 
+def test_sides_without_a_price_take_no_part_in_the_lookup(spark):
+    open_now = [market(), market(game_number="2", odds_draw=3.1), market(game_number="3", odds_win=None, odds_draw=None, odds_lose=None)]
+    ma = odds.market_analysis(markets_df(spark, open_now), results_df(spark, [result(odds_draw=3.1)]))
+    assert {r.game_number: (r.win_league_games, r.draw_league_games, r.lose_league_games) for r in ma.collect()} == {
+        "1": (1, None, 1), "2": (1, 1, 1), "3": (None, None, None)}
+    # Rows are dropped before the join, not after it.
+    assert re.search(r"Filter \(isnotnull\(_price#\d+\) OR \(_side#\d+ = win\)\)", ma._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_count_and_rate_rules_differ(spark):
     hist = [result(bet_option="승무패", game_result=r, odds_lose=2.0) for r in ("패", "패", "승", "무")]
     ma = odds.market_analysis(markets_df(spark, [market(bet_option="승무패", odds_draw=3.1)]),
